@@ -263,3 +263,33 @@ def agg_seller_monthly(spark: SparkSession, root: str) -> DataFrame:
     return write_model(spark, root, "agg_seller_monthly")
 
 
+
+
+# Table models in build order; a mart reads the stored facts, never recomputes them.
+TABLE_MODELS = (
+    "dim_customers", "dim_sellers", "dim_products", "dim_date",
+    "fact_orders", "fact_order_items", "agg_orders", "agg_sales_daily", "agg_seller_monthly",
+)
+TABLE_DEPENDENCIES = {
+    "agg_orders": ("fact_orders", "fact_order_items"),
+    "agg_sales_daily": ("fact_orders", "fact_order_items"),
+    "agg_seller_monthly": ("fact_orders", "fact_order_items"),
+}
+
+
+def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[str, DataFrame]:
+    """Write the named table models (and the facts they read) and use the stored versions from then on.
+
+    Writing the facts once and reading them back cuts the lineage: every mart
+    and every check reads Parquet instead of re-running the current-state
+    windows and the line join.
+    """
+    wanted = set(names)
+    for n in names:
+        wanted.update(TABLE_DEPENDENCIES.get(n, ()))
+    stored = {}
+    for name in TABLE_MODELS:
+        if name in wanted:
+            stored[name] = store.overwrite(models.get(name), name, DESCRIPTIONS[name])
+            models.__dict__[name] = stored[name]
+    return stored

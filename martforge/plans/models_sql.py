@@ -32,6 +32,19 @@ def _md5(col: str) -> str:
 
 _LINEAGE = "load_date, ingestion_ts, source_file, source_uri"
 
+DIM_DATE_BODY = """
+    select cast(strftime(d, '%Y%m%d') as bigint) as date_key, d as date_day,
+           cast(year(d) as bigint) as year, cast(quarter(d) as bigint) as quarter,
+           cast(month(d) as bigint) as month, strftime(d, '%B') as month_name,
+           cast(day(d) as bigint) as day, cast(strftime(d, '%U') as bigint) as week_of_year,
+           cast(dayofweek(d) + 1 as bigint) as day_of_week, strftime(d, '%A') as day_name,
+           dayofweek(d) in (0, 6) as is_weekend,
+           cast(date_trunc('month', d) as date) as month_start_date,
+           cast(d - cast(dayofweek(d) as integer) as date) as week_start_date,
+           cast(date_trunc('quarter', d) as date) as quarter_start_date,
+           cast(date_trunc('year', d) as date) as year_start_date
+    from (select cast(unnest(generate_series(date '2016-01-01', date '2020-12-31', interval 1 day)) as date) as d)"""
+
 # Model bodies, each a SELECT over raw tables or earlier models.
 MODEL_BODIES: dict[str, str] = {
     "stg_customers": f"""
@@ -174,6 +187,7 @@ MODEL_BODIES: dict[str, str] = {
                delivered_orders_cnt, on_time_orders_cnt,
                on_time_orders_cnt / nullif(delivered_orders_cnt, 0) as on_time_rate
         from m left join d on m.seller_key = d.seller_key and m.year_month = d.year_month""",
+    "dim_date": DIM_DATE_BODY,
     "latest_payments": """
         select * from raw_order_payments
         qualify row_number() over (partition by order_id, payment_sequential
@@ -242,4 +256,5 @@ JOIN_ITEMS_ORDERS_SQL = with_models("select * from join_items_orders", "join_ite
 ORPHAN_ORDER_ITEMS_SQL = with_models("select * from orphan_order_items", "orphan_order_items")
 AGG_ORDERS_SQL = with_models("select * from agg_orders", "agg_orders")
 AGG_SALES_DAILY_SQL = with_models("select * from agg_sales_daily", "agg_sales_daily")
+DIM_DATE_SQL = with_models("select * from dim_date", "dim_date")
 AGG_SELLER_MONTHLY_SQL = with_models("select * from agg_seller_monthly", "agg_seller_monthly")
