@@ -11,13 +11,18 @@ from decimal import Decimal
 import duckdb
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every ``<root>/*.parquet`` table registered as a view."""
+def duck(root: str, batches: str = "") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every ``<root>/*.parquet`` table registered as a view.
+
+    ``batches`` is an optional condition on ``load_date`` (for example
+    ``"<= '2018-10-07'"``) applied to every raw table, giving the tables as of a batch.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        where = f" WHERE load_date {batches}" if batches and name.startswith("raw_") else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}'){where}")
     return con
 
 
