@@ -130,9 +130,8 @@ def raw_history_scan(spark: SparkSession, path: str) -> DataFrame:
     ``load_date`` is recovered from the folder names and typed as a date;
     filters on it prune whole partitions before any file is opened.
     """
-    return (
-        spark.read.option("basePath", path)
-        .option("mergeSchema", "false")
-        .parquet(path)
-        .withColumn("load_date", F.col("load_date").cast("date"))
-    )
+    df = spark.read.option("basePath", path).parquet(path)
+    rest = [c for c in df.columns if c != "load_date"]
+    at = rest.index("ingestion_ts") if "ingestion_ts" in rest else len(rest)
+    ordered = rest[:at] + ["load_date"] + rest[at:]
+    return df.withColumn("load_date", F.col("load_date").cast("date")).select(*ordered)
