@@ -152,10 +152,13 @@ DESCRIPTIONS = {
 
 
 def write_model(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Build one table model from all batches, write it in full, and return it as stored."""
+    """Build one table model from all batches, write it in full, and return it as stored.
+
+    A mart first writes the two facts it reads, so the current-state windows
+    run (and raw orders are shuffled) once, not once per fact side.
+    """
     models = models_from_folder(spark, root)
-    store = new_warehouse(spark)
-    return store.overwrite(models.get(name), name, DESCRIPTIONS.get(name))
+    return materialize(models, new_warehouse(spark), [name])[name]
 
 
 # ----------------------------------------------------------------- staging
