@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions import month_of_key, safe_ratio, year_month_of_key, year_of_key, zero_fill
+from martforge.functions import safe_ratio, year_month_of_key, zero_fill
 
 KPI_COLUMNS = (
     "orders_cnt", "items_cnt", "items_price_sum", "freight_sum", "gmv_sum",
@@ -134,13 +134,3 @@ def agg_seller_monthly(fact_orders: DataFrame, fact_items: DataFrame) -> DataFra
         .withColumn("month", (F.col("year_month") % 100).cast("long"))
     )
     return monthly.select(*_kpi_select("year_month", "year", "month", "seller_key"))
-
-
-def seller_month_of(fact_items: DataFrame) -> DataFrame:
-    """The line fact with its purchase month columns (as the seller-monthly mart derives them)."""
-    return fact_items.select(
-        "*",
-        year_month_of_key(DAY).alias("year_month"),
-        year_of_key(DAY).alias("year"),
-        month_of_key(DAY).alias("month"),
-    )

@@ -296,8 +296,6 @@ def declared_suite() -> list[Check]:
 # Evaluation
 # --------------------------------------------------------------------------
 
-RESULT_SCHEMA = "check_name string, model string, kind string, column_name string, severity string, failures bigint"
-
 ROW_LEVEL = ("not_null", "accepted_range", "accepted_values")
 
 RECONCILERS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {

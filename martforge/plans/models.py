@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.functions import CALENDAR_END, CALENDAR_START
 from martforge.operators import current, marts, staging, star
 from martforge.session import new_run_id, run_folder, use_utc
-from martforge.sources.raw import MODELLED_TABLES, RAW_TABLES, read_raw_folder
+from martforge.sources.raw import MODELLED_TABLES, read_raw_folder
 from martforge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

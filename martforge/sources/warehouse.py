@@ -137,9 +137,6 @@ class Warehouse:
         merged = merge_upsert(self.table(name), updates, keys)
         return self.overwrite(merged, name)
 
-    def row_count(self, name: str) -> int:
-        return self.table(name).count()
-
 
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a keyed upsert: target rows whose key is not updated, plus all updates.
@@ -153,6 +150,3 @@ def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     kept = target.join(key_rows, cond, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
