@@ -22,6 +22,8 @@ def attribute_versions(
     ``valid_to`` is the next version's ``valid_from``; the open version is current.
     Both windows partition by the entity key, so the rows are shuffled once.
     """
+    # exact copies add no version; collapsing them map-side bounds each key's window
+    staged = staged.select(key, *tracked, *order).dropDuplicates()
     walk = Window.partitionBy(key).orderBy(*order)
     unchanged = reduce(
         lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(walk)) for c in tracked], F.lit(True)

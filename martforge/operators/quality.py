@@ -80,6 +80,17 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field_
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
 
 
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """One row: the number of child rows whose non-NULL reference has no parent.
+
+    Child references are first counted per distinct value (a map-side partial
+    aggregate), so a hot reference is one row before the anti join's shuffle.
+    """
+    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    missing = check_relationships(refs, column, parent, field_name)
+    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("failures"))
+
+
 def reconcile_order_totals(
     fact_items: DataFrame, agg_orders: DataFrame, line_column: str, mart_column: str, tolerance: float | None
 ) -> DataFrame:
@@ -350,12 +361,13 @@ def row_level_counts(model_df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def check_failures(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     """A one-row DataFrame with the failure count of a check that needs a grouping or a join."""
     df = models[check.model]
+    if check.kind == "relationships":
+        counted = relationship_failures(df, check.column, models[check.parent], check.parent_column)
+        return counted.select(*_literal_row(check, F.col("failures")))
     if check.kind == "unique":
         violations = check_unique(df, check.column)
     elif check.kind == "unique_combination":
         violations = check_unique_combination(df, check.columns)
-    elif check.kind == "relationships":
-        violations = check_relationships(df, check.column, models[check.parent], check.parent_column)
     elif check.kind == "reconcile":
         violations = RECONCILERS[check.column](models[check.parent], df)
     else:

@@ -128,11 +128,11 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     checks = _suite("relationships")
     models = _models_for(spark, root, checks)
     parts = [
-        quality.check_relationships(models[c.model], c.column, models[c.parent], c.parent_column).agg(
+        quality.relationship_failures(models[c.model], c.column, models[c.parent], c.parent_column).select(
             F.lit(c.model).alias("child_model"),
             F.lit(c.column).alias("column_name"),
             F.lit(c.parent).alias("parent_model"),
-            F.count(F.lit(1)).cast("long").alias("failures"),
+            "failures",
             F.lit(c.severity).alias("severity"),
         )
         for c in checks
