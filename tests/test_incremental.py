@@ -107,3 +107,21 @@ def test_seller_month_reconciliation_is_empty_for_the_same_batches(spark, sf001)
 def test_daily_reconciliation_is_empty_for_a_full_mart(spark, sf001):
     m = models.models_from_folder(spark, sf001)
     assert incremental.compare_daily(m.agg_sales_daily, m.agg_sales_daily).count() == 0
+
+
+def test_daily_reconciliation_matches_brute_force(spark, sf001):
+    replayed = {r[0]: r for r in brute_force_replay(sf001)}
+    full = _daily(duck(sf001))
+    expected = []
+    for key in set(replayed) | set(full):
+        m, f = replayed.get(key), full.get(key)
+        # compared: gmv (2 decimals), items, delivered, on time, orders in fact
+        pick = (lambda r: None if r is None else (round(r[5], 2) if r[5] is not None else None, r[2], r[8], r[9], r[11]))
+        if pick(m) != pick(f):
+            expected.append((
+                key,
+                m and m[5], f and f[5], m and m[2], f and f[2], m and m[8], f and f[8], m and m[9], f and f[9],
+            ))
+    got = rows_of_spark(incremental.reconcile_daily_totals(spark, sf001))
+    assert_same_rows(got, sorted(expected), "reconcile_daily_totals")
+    assert got, "the replay leaves some day stale"
