@@ -113,6 +113,46 @@ def week_start_sunday(c: ColumnOrName) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
+def calendar_parts(c: ColumnOrName) -> list[Column]:
+    """Year, quarter, month, day, day of week (1 is Sunday) and the weekend flag, as long numbers."""
+    d = _col(c)
+    return [
+        F.year(d).cast("long").alias("year"),
+        F.quarter(d).cast("long").alias("quarter"),
+        F.month(d).cast("long").alias("month"),
+        F.dayofmonth(d).cast("long").alias("day"),
+        F.dayofweek(d).cast("long").alias("day_of_week"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+    ]
+
+
+def calendar_names(c: ColumnOrName) -> list[Column]:
+    """Full English month and weekday names."""
+    d = _col(c)
+    return [F.date_format(d, "MMMM").alias("month_name"), F.date_format(d, "EEEE").alias("day_name")]
+
+
+def period_starts(c: ColumnOrName) -> list[Column]:
+    """First day of the date's month, Sunday-based week, quarter and year."""
+    d = _col(c)
+    return [
+        F.trunc(d, "month").alias("month_start_date"),
+        week_start_sunday(d).alias("week_start_date"),
+        F.trunc(d, "quarter").alias("quarter_start_date"),
+        F.trunc(d, "year").alias("year_start_date"),
+    ]
+
+
+def delivery_flags(delivered: ColumnOrName, estimated: ColumnOrName) -> tuple[Column, Column]:
+    """Delivered flag (a delivery date exists) and the three-valued on-time flag.
+
+    On time means delivered on or before the estimate, compared as dates; it is
+    NULL when either date is missing.
+    """
+    d, e = _col(delivered), _col(estimated)
+    return d.isNotNull(), d <= e
+
+
 def day_diff(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Signed difference in days, NULL when either side is NULL."""
     return F.datediff(_col(end), _col(start)).cast("long")

@@ -12,6 +12,8 @@ after its join. Money is summed as exact decimals and cast to double at the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,41 @@ def _delivery_counts() -> list[Column]:
     ]
 
 
+def grouped_sum(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The four line measures summed per group (NULLs skipped, all-NULL gives NULL)."""
+    return df.groupBy(*keys).agg(*_line_sums())
+
+
+def conditional_counts(df: DataFrame, keys: Sequence[str], rows_name: str) -> DataFrame:
+    """Per group: all rows, delivered rows and on-time rows (a NULL flag is not counted)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(rows_name), *_delivery_counts())
+
+
+def distinct_seller_orders(fact_items: DataFrame) -> DataFrame:
+    """Each distinct (seller, purchase month, order) with its summed line measures.
+
+    One row per seller and order, so counting rows counts distinct orders, and
+    an order's flags joined later count once per seller however many lines.
+    """
+    return grouped_sum(fact_items.withColumn("year_month", year_month_of_key(DAY)), ["seller_key", "year_month", "order_id"])
+
+
+def left_join_item_totals(fact_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every order with its line totals; ``order_lines`` is NULL for an order without lines."""
+    return fact_orders.join(totals, "order_id", "left")
+
+
+def left_join_order_flags(seller_orders: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Seller-order rows with their order's delivered and on-time flags."""
+    flags = fact_orders.select("order_id", "is_delivered", "is_delivered_on_time")
+    return seller_orders.join(flags, "order_id", "left")
+
+
+def drill_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of two aggregates of the same grain on their shared keys."""
+    return left.join(right, list(keys), "left")
+
+
 def order_line_totals(fact_items: DataFrame) -> DataFrame:
     """Line measures summed per order, plus the number of lines."""
     return fact_items.groupBy("order_id").agg(
@@ -75,8 +112,7 @@ def order_line_totals(fact_items: DataFrame) -> DataFrame:
 
 def agg_orders(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Every order with its line totals; an order with no lines gets zeros and ``order_has_items`` false."""
-    totals = order_line_totals(fact_items)
-    joined = fact_orders.join(totals, "order_id", "left")
+    joined = left_join_item_totals(fact_orders, order_line_totals(fact_items))
     gmv = zero_fill("order_gmv")
     qty = zero_fill("order_items_qty")
     return joined.select(
@@ -92,13 +128,13 @@ def agg_orders(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
 
 def sales_daily_lines(fact_items: DataFrame) -> DataFrame:
     """Line side of the daily mart: distinct orders and line sums per purchase day."""
-    per_order = fact_items.groupBy(DAY, "order_id").agg(*_line_sums())
+    per_order = grouped_sum(fact_items, [DAY, "order_id"])
     return per_order.groupBy(DAY).agg(F.count(F.lit(1)).alias("orders_cnt"), *_rollup_sums())
 
 
 def sales_daily_orders(fact_orders: DataFrame) -> DataFrame:
     """Order side of the daily mart: every order of the day, with or without lines."""
-    return fact_orders.groupBy(DAY).agg(F.count(F.lit(1)).alias("orders_in_fact_cnt"), *_delivery_counts())
+    return conditional_counts(fact_orders, [DAY], "orders_in_fact_cnt")
 
 
 def agg_sales_daily(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
@@ -107,9 +143,8 @@ def agg_sales_daily(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     A day whose orders all lack lines gets no row; on other days the delivery
     counts include line-less orders and may exceed ``orders_cnt``.
     """
-    lines = sales_daily_lines(fact_items)
-    orders = sales_daily_orders(fact_orders)
-    return lines.join(orders, DAY, "left").select(*_kpi_select(DAY), F.col("orders_in_fact_cnt"))
+    joined = drill_across(sales_daily_lines(fact_items), sales_daily_orders(fact_orders), [DAY])
+    return joined.select(*_kpi_select(DAY), F.col("orders_in_fact_cnt"))
 
 
 def agg_seller_monthly(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
@@ -120,15 +155,9 @@ def agg_seller_monthly(fact_orders: DataFrame, fact_items: DataFrame) -> DataFra
     aggregation rolls them up to the seller-month. A hot seller is absorbed by
     the partial aggregation before the last shuffle.
     """
-    per_seller_order = (
-        fact_items.withColumn("year_month", year_month_of_key(DAY))
-        .groupBy("seller_key", "year_month", "order_id")
-        .agg(*_line_sums())
-    )
-    flags = fact_orders.select("order_id", "is_delivered", "is_delivered_on_time")
+    flagged = left_join_order_flags(distinct_seller_orders(fact_items), fact_orders)
     monthly = (
-        per_seller_order.join(flags, "order_id", "left")
-        .groupBy("seller_key", "year_month")
+        flagged.groupBy("seller_key", "year_month")
         .agg(F.count(F.lit(1)).alias("orders_cnt"), *_rollup_sums(), *_delivery_counts())
         .withColumn("year", (F.col("year_month") / 100).cast("long"))
         .withColumn("month", (F.col("year_month") % 100).cast("long"))

@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 from martforge.functions import (
     CALENDAR_END,
     CALENDAR_START,
+    calendar_names,
+    calendar_parts,
     date_key,
     date_spine,
     day_diff,
+    delivery_flags,
+    period_starts,
     sunday_week_of_year,
     surrogate_key,
     timestamp_to_date,
-    week_start_sunday,
+)
+
+
+DIM_DATE_COLUMNS = (
+    "date_key", "date_day", "year", "quarter", "month", "month_name", "day", "week_of_year",
+    "day_of_week", "day_name", "is_weekend", "month_start_date", "week_start_date",
+    "quarter_start_date", "year_start_date",
 )
 
 
@@ -49,20 +59,11 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     return days.select(
         date_key(d).alias("date_key"),
         d,
-        F.year(d).cast("long").alias("year"),
-        F.quarter(d).cast("long").alias("quarter"),
-        F.month(d).cast("long").alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.dayofmonth(d).cast("long").alias("day"),
+        *calendar_parts(d),
+        *calendar_names(d),
         sunday_week_of_year(d).alias("week_of_year"),
-        F.dayofweek(d).cast("long").alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
-        F.trunc(d, "month").alias("month_start_date"),
-        week_start_sunday(d).alias("week_start_date"),
-        F.trunc(d, "quarter").alias("quarter_start_date"),
-        F.trunc(d, "year").alias("year_start_date"),
-    )
+        *period_starts(d),
+    ).select(*DIM_DATE_COLUMNS)
 
 
 def fact_orders(orders_latest: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def fact_orders(orders_latest: DataFrame) -> DataFrame:
     approved = timestamp_to_date("order_approved_ts")
     delivered = timestamp_to_date("order_delivered_customer_ts")
     estimated = timestamp_to_date("order_estimated_delivery_ts")
+    is_delivered, on_time = delivery_flags(delivered, estimated)
     return orders_latest.select(
         "order_id",
         surrogate_key("customer_id").alias("customer_key"),
@@ -84,10 +86,10 @@ def fact_orders(orders_latest: DataFrame) -> DataFrame:
         date_key(delivered).alias("order_delivered_customer_date_key"),
         date_key(estimated).alias("order_estimated_delivery_date_key"),
         "order_status",
-        delivered.isNotNull().alias("is_delivered"),
+        is_delivered.alias("is_delivered"),
         day_diff(delivered, purchased).alias("delivery_days"),
         day_diff(estimated, delivered).alias("delivery_delay_days"),
-        (delivered <= estimated).alias("is_delivered_on_time"),
+        on_time.alias("is_delivered_on_time"),
     )
 
 
