@@ -236,7 +236,10 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Write the line fact, warning about current lines dropped because their order is unknown."""
     models = models_from_folder(spark, root)
     store = new_warehouse(spark)
-    stored = store.overwrite(models.fact_order_items, "fact_order_items", DESCRIPTIONS["fact_order_items"])
+    stored = store.overwrite(
+        models.fact_order_items, "fact_order_items", DESCRIPTIONS["fact_order_items"],
+        cluster_by=CLUSTER_BY["fact_order_items"],
+    )
     orphans = star.orphan_order_items(models.int_order_items_latest, models.int_orders_latest).count()
     if orphans:
         log.warning("fact_order_items: %d current lines dropped because their order is unknown", orphans)
@@ -280,6 +283,13 @@ TABLE_DEPENDENCIES = {
 }
 
 
+# Facts are read by purchase-day ranges (the daily lookback); clustering on the key keeps that selective.
+CLUSTER_BY = {
+    "fact_orders": ("order_purchase_date_key",),
+    "fact_order_items": ("order_purchase_date_key",),
+}
+
+
 def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[str, DataFrame]:
     """Write the named table models (and the facts they read) and use the stored versions from then on.
 
@@ -293,6 +303,6 @@ def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[st
     stored = {}
     for name in TABLE_MODELS:
         if name in wanted:
-            stored[name] = store.overwrite(models.get(name), name, DESCRIPTIONS[name])
+            stored[name] = store.overwrite(models.get(name), name, DESCRIPTIONS[name], cluster_by=CLUSTER_BY.get(name, ()))
             models.__dict__[name] = stored[name]
     return stored

@@ -99,13 +99,19 @@ class Warehouse:
         name: str,
         description: str | None = None,
         column_descriptions: Mapping[str, str] | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace a table in full with ``df`` and return the table as stored.
 
         The rows go to a new version folder; the catalog entry is then created
         or re-pointed, so table and column descriptions survive the rewrite.
+        ``cluster_by`` sorts rows within each write task (no shuffle), so the
+        Parquet row-group statistics of those columns let range filters skip
+        whole row groups.
         """
         path = f"{self.location}/tables/{name}/v-{uuid.uuid4().hex}"
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quote(path)}")
