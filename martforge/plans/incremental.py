@@ -88,6 +88,7 @@ def replay_sales_daily(spark: SparkSession, root: str, store: Warehouse | None =
     for d in batch_dates(raw["raw_orders"]):
         m = Models(spark, {name: as_of(df, d) for name, df in raw.items()})
         result = refresh_sales_daily(store, m.fact_orders, m.fact_order_items)
+        store.prune_versions(SALES_DAILY)
     return result
 
 

@@ -33,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
+        self._versions: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(self.location + '/_db')}")
 
     # ------------------------------------------------------------------ names
@@ -113,6 +114,7 @@ class Warehouse:
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
+        self._versions.setdefault(name, []).append(path)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quote(path)}")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -130,6 +132,22 @@ class Warehouse:
         for col, text in (column_descriptions or {}).items():
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{col}` COMMENT {_quote(text)}")
 
+    def prune_versions(self, name: str, keep: int = 2) -> int:
+        """Delete superseded version folders of ``name`` that this store wrote in this run.
+
+        The newest ``keep`` versions stay, so a reader still on the previous
+        version is not cut off. Versions written by other runs are never touched.
+        Returns the number of folders removed.
+        """
+        written = self._versions.get(name, [])
+        stale, self._versions[name] = written[:-keep] if keep else written, written[-keep:] if keep else []
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in stale:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        return len(stale)
+
     def merge(self, updates: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keyed upsert: update rows replace target rows with the same key, new keys are inserted.
 

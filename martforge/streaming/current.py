@@ -58,6 +58,7 @@ def start_latest_orders(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(store, table, stg_orders(batch), ["order_id"])
+        store.prune_versions(table)
 
     return (
         raw_orders_stream(spark, source)

@@ -86,6 +86,8 @@ def fold_changes(store: Warehouse, batch: DataFrame) -> None:
     finally:
         for df in held:
             df.unpersist()
+    for name in (ORDERS, ITEMS, MART):
+        store.prune_versions(name)
 
 
 def start_sales_daily(

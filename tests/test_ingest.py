@@ -144,3 +144,13 @@ def test_ensure_raw_table_leaves_existing_table(spark):
     assert store.ensure_raw_table("raw_sellers", ddl("raw_sellers")) is False
     cols = spark.catalog.listColumns(f"{store.database}.raw_sellers")
     assert len(cols) == 8 and [c.name for c in cols if c.isPartition] == ["load_date"]
+
+
+def test_prune_keeps_the_newest_versions_it_wrote(spark):
+    store = new_warehouse(spark)
+    for i in range(4):
+        out = store.overwrite(spark.createDataFrame([(i,)], "k long"), "t")
+    assert store.prune_versions("t") == 2
+    assert [r["k"] for r in out.collect()] == [3]
+    assert [r["k"] for r in store.table("t").collect()] == [3]
+    assert store.prune_versions("t") == 0
