@@ -191,6 +191,7 @@ def late_order_updates(spark: SparkSession, root: str) -> DataFrame:
     staged = Models(spark, {"raw_orders": raw["raw_orders"]}).stg_orders.select(
         "order_id", "load_date", date_key("order_purchase_dt").alias(DAY)
     )
+    # one cutoff row per batch date
     return (
         staged.join(F.broadcast(cutoffs), "load_date")
         .where(F.col(DAY) < F.col("cutoff_date_key"))
