@@ -35,14 +35,32 @@ def _models_for(spark: SparkSession, root: str, checks: list[Check], extra_table
     models = models_from_folder(spark, root)
     names = {c.model for c in checks} | {c.parent for c in checks if c.parent}
     tables = [n for n in names if n.startswith(("dim_", "fact_", "agg_"))]
+    store = new_warehouse(spark)
+    share_current_state(models, checks, store)
     if tables:
-        materialize(models, new_warehouse(spark), tables)
+        materialize(models, store, tables)
     out = {n: models.get(n) for n in names if not n.startswith("raw_")}
     if extra_tables:
         out.update(read_raw_folder(spark, root, extra_tables))
     return out
 
 
+def share_current_state(models: Models, checks: list[Check], store) -> None:
+    """Write each current-state view that more than one check reads to the run's warehouse.
+
+    A current-state view is a window over the whole raw history; storing it
+    once as Parquet spares recomputing it per check, and later reads are
+    columnar and pruned.
+    """
+    uses: dict[str, int] = {}
+    for c in checks:
+        for name in c.upstream:
+            uses[name] = uses.get(name, 0) + 1
+    for name, n in uses.items():
+        if name.startswith("int_") and n > 1:
+            models.__dict__[name] = store.overwrite(models.get(name), name)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -182,5 +200,7 @@ def quality_report_of(models: Models | Mapping[str, DataFrame]) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Build every model from all batches and evaluate the whole declared suite (178 checks)."""
     models = models_from_folder(spark, root)
-    materialize(models, new_warehouse(spark))
+    store = new_warehouse(spark)
+    share_current_state(models, quality.declared_suite(), store)
+    materialize(models, store)
     return quality_report_of(models)
