@@ -189,22 +189,27 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- current state
 def int_customers_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each customer id: the newest staged row, source file as last tie-break."""
     return models_from_folder(spark, root).int_customers_latest
 
 
 def int_sellers_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each seller: the newest staged row, source file as last tie-break."""
     return models_from_folder(spark, root).int_sellers_latest
 
 
 def int_products_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each product: the newest staged row."""
     return models_from_folder(spark, root).int_products_latest
 
 
 def int_orders_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each order: the newest staged row by load date, then ingestion time."""
     return models_from_folder(spark, root).int_orders_latest
 
 
 def int_order_items_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each order line: the newest staged line per order and line number."""
     return models_from_folder(spark, root).int_order_items_latest
 
 
@@ -217,18 +222,22 @@ def latest_payments(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ star schema
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the customer dimension in full and return it as stored."""
     return write_model(spark, root, "dim_customers")
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seller dimension in full and return it as stored."""
     return write_model(spark, root, "dim_sellers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Write the product dimension in full and return it as stored."""
     return write_model(spark, root, "dim_products")
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Write the order fact in full and return it as stored."""
     return write_model(spark, root, "fact_orders")
 
 
@@ -247,25 +256,30 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_items_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines with their order's customer and purchase date; lines of unknown orders drop out."""
     m = models_from_folder(spark, root)
     return star.join_items_orders(m.int_order_items_latest, m.int_orders_latest)
 
 
 def orphan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines dropped from the line fact because their order never arrived."""
     m = models_from_folder(spark, root)
     return star.orphan_order_items(m.int_order_items_latest, m.int_orders_latest)
 
 
 # ------------------------------------------------------------------- marts
 def agg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Write the order mart (every order with its line totals) and return it as stored."""
     return write_model(spark, root, "agg_orders")
 
 
 def agg_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily sales and delivery mart in full and return it as stored."""
     return write_model(spark, root, "agg_sales_daily")
 
 
 def agg_seller_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seller-monthly mart in full and return it as stored."""
     return write_model(spark, root, "agg_seller_monthly")
 
 
