@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from martforge.sources.raw import DATA_COLUMNS, LANDING_FILES
 
 # CSV dialect of the landing files: header row, comma separated, double quotes
-# escaped by doubling, quoted fields may hold line breaks.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
+# escaped by doubling, quoted fields may hold line breaks; padding is data and is kept.
+CSV_OPTIONS = {
+    "header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class MissingLandingFiles(RuntimeError):

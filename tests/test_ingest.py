@@ -154,3 +154,11 @@ def test_prune_keeps_the_newest_versions_it_wrote(spark):
     assert [r["k"] for r in out.collect()] == [3]
     assert [r["k"] for r in store.table("t").collect()] == [3]
     assert store.prune_versions("t") == 0
+
+
+def test_padding_is_kept(spark, folder):
+    # made-up seller rows whose city and state carry padding, quoted and unquoted
+    path = _write(f"{folder}/sellers.csv", f'{SELLER_HEADER}\ns1,01037,"  campinas\t", sp \n')
+    cols = tuple((c, "string") for c in SELLER_HEADER.split(","))
+    row = landing.csv_batch_scan(spark, path, cols).first()
+    assert (row["seller_city"], row["seller_state"]) == ("  campinas\t", " sp ")
