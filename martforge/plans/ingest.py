@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from martforge.sources.warehouse import Warehouse
 
 SUMMARY_SCHEMA = "table_name string, load_date string, rows_loaded long"
 
+# Tables of one batch loaded at the same time.
+MAX_PARALLEL_LOADS = 9
+
 
 def utc_clock() -> str:
     """The current UTC time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
@@ -68,8 +72,12 @@ def ingest_batch(
     use_utc(store.spark)
     landing.require_complete_batch(store.spark, landing_root, load_date, [LANDING_FILES[t] for t in tables])
     ts = ingestion_ts or utc_clock()
-    rows = [(t, load_date, load_table_batch(store, landing_root, t, load_date, ts)) for t in tables]
-    return _summary(store.spark, rows)
+    for t in tables:  # create missing tables first, so loads only touch their own partition
+        store.ensure_raw_table(t, ddl(t))
+    # the tables of a batch are independent: their loads run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_PARALLEL_LOADS))) as pool:
+        counts = list(pool.map(lambda t: load_table_batch(store, landing_root, t, load_date, ts), tables))
+    return _summary(store.spark, [(t, load_date, n) for t, n in zip(tables, counts)])
 
 
 def raw_row_counts(store: Warehouse, dates: Sequence[str], tables: Sequence[str] = RAW_TABLES) -> DataFrame:
