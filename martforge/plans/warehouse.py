@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -88,29 +89,38 @@ def refresh_warehouse(
     counts: dict[str, int | None] = {}
     results: list[DataFrame] = []
     cached: list[DataFrame] = []
-    for name in MODEL_ORDER:
+
+    def run(name: str) -> tuple[str, int | None, DataFrame | None, DataFrame | None]:
         if any(status.get(up) != "built" for up in UPSTREAM[name]):
-            status[name], counts[name] = "skipped", None
-            continue
+            return "skipped", None, None, None
         built = _build(store, models, name, full_refresh)
+        held = None
         if name.startswith("int_"):
-            built = built.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(built)
+            built = held = built.persist(StorageLevel.MEMORY_AND_DISK)
         models.__dict__[name] = built
         own = [c for c in suite if c.model == name and all(status.get(p) == "built" for p in c.upstream if p != name)]
-        failed_error = False
+        checked = None
         if own:
             evaluated = quality.with_status(quality.evaluate_checks(own, {n: models.get(n) for n in _names(own)}))
             rows = evaluated.collect()
-            results.append(spark.createDataFrame(rows, evaluated.schema))
-            failed_error = any(r["status"] == "error" for r in rows)
+            checked = spark.createDataFrame(rows, evaluated.schema)
             for r in rows:
                 if r["status"] == "warn":
                     log.warning("check %s: %d failures", r["check_name"], r["failures"])
-        if failed_error:
-            status[name], counts[name] = "skipped", None
-        else:
-            status[name], counts[name] = "built", built.count()
+            if any(r["status"] == "error" for r in rows):
+                return "skipped", None, checked, held
+        return "built", built.count(), checked, held
+
+    # models of one level read only earlier levels (checks included), so they build concurrently
+    for level in build_levels(suite):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            outcomes = list(pool.map(run, level))
+        for name, (state, n, checked, held) in zip(level, outcomes):
+            status[name], counts[name] = state, n
+            if checked is not None:
+                results.append(checked)
+            if held is not None:
+                cached.append(held)
     for df in cached:
         df.unpersist()
     summary = spark.createDataFrame([(m, status[m], counts[m]) for m in MODEL_ORDER], SUMMARY_SCHEMA)
@@ -120,6 +130,25 @@ def refresh_warehouse(
     return BuildResult(summary, checks, freshness)
 
 
+def build_levels(suite: list[quality.Check]) -> list[list[str]]:
+    """Models grouped by build level: a model comes after every model it reads and every
+    parent its checks refer to, so its gating sees final statuses of all of them."""
+    needs = {m: set(UPSTREAM[m]) for m in MODEL_ORDER}
+    for c in suite:
+        if c.parent and c.model in needs:
+            needs[c.model].add(c.parent)
+    level: dict[str, int] = {}
+
+    def depth(m: str) -> int:
+        if m not in level:
+            level[m] = 1 + max((depth(p) for p in needs[m]), default=-1)
+        return level[m]
+
+    for m in MODEL_ORDER:
+        depth(m)
+    return [[m for m in MODEL_ORDER if level[m] == d] for d in range(max(level.values()) + 1)]
+
+
 def _names(checks: list[quality.Check]) -> set[str]:
     return {c.model for c in checks} | {c.parent for c in checks if c.parent}
 
