@@ -8,6 +8,7 @@ the models for each check.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,12 @@ def share_current_state(models: Models, checks: list[Check], store) -> None:
     for c in checks:
         for name in c.upstream:
             uses[name] = uses.get(name, 0) + 1
-    for name, n in uses.items():
-        if name.startswith("int_") and n > 1:
-            models.__dict__[name] = store.overwrite(models.get(name), name)
+    shared = [name for name, n in uses.items() if name.startswith("int_") and n > 1]
+    if not shared:
+        return
+    with ThreadPoolExecutor(max_workers=len(shared)) as pool:
+        for name, table in zip(shared, pool.map(lambda n: store.overwrite(models.get(n), n), shared)):
+            models.__dict__[name] = table
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

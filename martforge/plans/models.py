@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -315,8 +316,18 @@ def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[st
     for n in names:
         wanted.update(TABLE_DEPENDENCIES.get(n, ()))
     stored = {}
-    for name in TABLE_MODELS:
-        if name in wanted:
-            stored[name] = store.overwrite(models.get(name), name, DESCRIPTIONS[name], cluster_by=CLUSTER_BY.get(name, ()))
-            models.__dict__[name] = stored[name]
+
+    def write(name: str) -> DataFrame:
+        return store.overwrite(models.get(name), name, DESCRIPTIONS[name], cluster_by=CLUSTER_BY.get(name, ()))
+
+    # dimensions, calendar and facts are independent; the marts read the stored facts
+    first = [n for n in TABLE_MODELS if n in wanted and n not in TABLE_DEPENDENCIES]
+    second = [n for n in TABLE_MODELS if n in wanted and n in TABLE_DEPENDENCIES]
+    for level in (first, second):
+        if not level:
+            continue
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, table in zip(level, pool.map(write, level)):
+                stored[name] = table
+                models.__dict__[name] = table
     return stored
