@@ -152,14 +152,17 @@ class Warehouse:
         """Keyed upsert: update rows replace target rows with the same key, new keys are inserted.
 
         Nothing is deleted. A missing target is created from the updates. The
-        updates are checkpointed once so they are not computed twice (once for
-        the key anti-join, once for the union).
+        updates are staged once as a Parquet table, so they are not computed
+        twice (once for the key anti-join, once for the union) and are read
+        back columnar.
         """
         if not self.exists(name):
             return self.overwrite(updates, name)
-        updates = updates.checkpoint(eager=True)
-        merged = merge_upsert(self.table(name), updates, keys)
-        return self.overwrite(merged, name)
+        staged = self.overwrite(updates, f"_updates_{name}")
+        merged = merge_upsert(self.table(name), staged, keys)
+        out = self.overwrite(merged, name)
+        self.prune_versions(f"_updates_{name}", keep=0)
+        return out
 
 
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
