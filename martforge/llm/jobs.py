@@ -20,7 +20,7 @@ from martforge.session import run_folder
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 URL_RULES = [
     url_filter.Rule(url_filter.ALLOW, "org"),
     url_filter.Rule(url_filter.BLOCK, "example.org", "/es/"),
