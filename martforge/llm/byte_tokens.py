@@ -11,12 +11,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-RUNS_KEPT = 400_000  # remembered runs per process; the memory is cleared beyond it
+RUNS_KEPT = 1_000_000  # remembered runs per process; the memory is cleared beyond it
 # White space is what Unicode calls so: unlike Python's \s, it leaves out U+001C to U+001F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # Cuts lie only between letters or digits, signs, and white space; an apostrophe stays with what follows it.
@@ -40,33 +42,32 @@ class ByteTokenizer:
             and not parts["model"].get("dropout")
         )
         self.added = [token["content"] for token in parts.get("added_tokens", [])]
-        self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self._runs: dict[str, bytes] = {}
-
-    def _learn(self, runs: list[str]) -> None:
-        if len(self._runs) + len(runs) > RUNS_KEPT:
-            self._runs.clear()
-        for run, found in zip(runs, self.library.encode_batch_fast(runs, add_special_tokens=False), strict=True):
-            self._runs[run] = np.array(found.ids, self.dtype).tobytes()
+        self.code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code).newbyteorder("<")
+        self.runs = _Runs(self._encode)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian integers of ``dtype``."""
-        if not text:
-            return b""
-        if not self.cuts or any(token in text for token in self.added):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        runs = _RUNS(text)
-        try:
-            return b"".join([self._runs[run] for run in runs])
-        except KeyError:
-            pass
-        out = []
-        for at in range(0, len(runs), 100_000):
-            part = runs[at : at + 100_000]
-            while new := [run for run in set(part) if run not in self._runs]:
-                self._learn(new)
-            out += [self._runs[run] for run in part]
-        return b"".join(out)
+        if self.cuts and not any(token in text for token in self.added):
+            return b"".join(map(self.runs.__getitem__, _RUNS(text)))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
+        return array(self.code, self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class _Runs(dict):
+    """Ids by run; a run that is not remembered is encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, run: str) -> bytes:
+        if len(self) >= RUNS_KEPT:
+            self.clear()
+        found = self[run] = self.encode(run)
+        return found
 
 
 @lru_cache(maxsize=2)
