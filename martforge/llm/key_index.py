@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUP_SIZE = 4
-_TRIES = 32  # seeds tried at once
+GROUP_SIZE = 2
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -32,28 +31,25 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 def build(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(seeds, slots) for distinct keys: a seed for each group, and the slot of each key."""
     n = len(keys)
-    groups = (_hash(keys, 0) % np.uint64(max(1, -(-n // GROUP_SIZE)))).astype(np.int64)
-    seeds = np.zeros(max(1, -(-n // GROUP_SIZE)), np.int64)
+    count = max(1, -(-n // GROUP_SIZE))
+    groups = (_hash(keys, 0) % np.uint64(count)).astype(np.int64)
+    seeds = np.zeros(count, np.int64)
     slots, free = np.zeros(n, np.int64), np.ones(n, bool)
-    order = np.argsort(groups, kind="stable")
-    starts = np.flatnonzero(np.r_[True, np.diff(groups[order]) != 0]) if n else np.zeros(0, int)
-    sizes = np.diff(np.r_[starts, n])
-    for g in np.argsort(-sizes, kind="stable"):
-        members = order[starts[g] : starts[g] + sizes[g]]
-        group = groups[members[0]]
-        if sizes[g] == 1:
-            break
-        seed = 1
-        while True:
-            tried = np.arange(seed, seed + _TRIES)
-            found = (_hash(keys[members][None, :], tried[:, None]) % np.uint64(n)).astype(np.int64)
-            ordered = np.sort(found, axis=1)
-            fits = free[found].all(axis=1) & (np.diff(ordered, axis=1) != 0).all(axis=1)
-            if fits.any():
-                at = int(fits.argmax())
-                seeds[group], slots[members], free[found[at]] = tried[at], found[at], False
-                break
-            seed += _TRIES
+    order, sizes = np.argsort(groups, kind="stable"), np.bincount(groups, minlength=count)
+    starts = np.cumsum(sizes) - sizes
+    for size in range(int(sizes.max()), 1, -1):
+        left = order[starts[sizes == size][:, None] + np.arange(size)]  # the keys of each group still to be placed
+        seed = 0
+        while len(left):
+            seed += 1
+            found = (_hash(keys[left], seed) % np.uint64(n)).astype(np.int64)
+            fits = np.flatnonzero(free[found].all(axis=1))
+            _, first = np.unique(found[fits], return_index=True)
+            # a group is placed if no slot of it was asked for before, by an earlier group or by itself
+            placed = fits[np.bincount(first // size, minlength=len(fits)) == size]
+            members = left[placed]
+            seeds[groups[members[:, 0]]], slots[members], free[found[placed]] = seed, found[placed], False
+            left = np.delete(left, placed, axis=0)
     alone = order[starts[sizes == 1]]
     slots[alone] = np.flatnonzero(free)
     seeds[groups[alone]] = -1 - slots[alone]
