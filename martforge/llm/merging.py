@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from math import inf
 
-PAIRS_KEPT = 1_000_000  # remembered neighbour checks per process; the memory is cleared beyond it
+PAIRS_KEPT = 250_000  # remembered neighbour checks per process; the memory is cleared beyond it
 
 
 class Merger:
@@ -82,15 +82,25 @@ class Merger:
         if found is None:
             (_, rises_l, _, ends), (_, rises_r, starts, _) = self._history(left), self._history(right)
             if rises_l and rises_r:
-                rank = self.rank
-                found = not any(
-                    (r := rank(a, b)) is not None and r < a_ends and r <= b_ends
-                    for a, a_ends in ends
-                    for b, b_ends in starts
-                )
+                found = self._seam_holds(ends, starts)
             else:
                 found = self.merge(left + right) == [left, right]
             if len(self._pairs) >= PAIRS_KEPT:
                 self._pairs.clear()
             self._pairs[left, right] = found
         return found
+
+    def _seam_holds(self, ends: list, starts: list) -> bool:
+        """Follows the parts at the seam as they grow: at no time may the two that meet merge first."""
+        i, j = len(ends) - 1, len(starts) - 1
+        while True:
+            (a, a_ends), (b, b_ends) = ends[i], starts[j]
+            rank = self.rank(a, b)
+            if rank is not None and rank < a_ends and rank <= b_ends:
+                return False
+            if not i and not j:
+                return True
+            if a_ends <= b_ends:
+                i -= 1
+            else:
+                j -= 1
