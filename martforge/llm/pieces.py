@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from martforge.llm.merging import Merger
 
 MARK = "▁"  # stands for a space inside pieces
-WORDS_KEPT = 400_000  # remembered words per process; the memory is cleared beyond it
+WORDS_KEPT = 300_000  # remembered words per process; the memory is cleared beyond it
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LATIN_RUNS = re.compile(f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+")
@@ -196,3 +196,15 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
         return pd.Series([None if r is None else decode(r) for r in rows], dtype=object)
 
     return decoded(ids)
+
+
+def round_trip_pieces(text: Column, model: bytes) -> Column:
+    """struct<ids array<int>, decoded string>: :func:`encode_pieces` and the text decoded from its ids, in one pass."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        pieces = load_model(model)
+        ids = [pieces.encode(t or "", end=True) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [pieces.decode(i) for i in ids]})
+
+    return both(text)
