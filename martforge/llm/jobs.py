@@ -19,6 +19,7 @@ from martforge.llm.storage import stored
 from martforge.session import run_folder
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BATCH_BYTES = "4m"
 TOKEN_LIMIT = 512
 LEAST_LANGUAGE_SCORE = 0.3
 URL_RULES = [
@@ -31,6 +32,9 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. The session then hands whole texts to Python in batches of ``BATCH_BYTES``, as a worker
+    holds a batch several times over: as read, as text, and as results."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -84,9 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """Digests of each document's piece ids and of the text decoded from them."""
     model = tokenizer_file(PIECE_MODEL)
-    encoded = docs.select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", pieces.decode_pieces(F.col("ids"), model).alias("decoded"))
-    return decoded.select(
+    found = docs.select("doc_id", pieces.round_trip_pieces(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
