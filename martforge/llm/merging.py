@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from math import inf
 
-PAIRS_KEPT = 250_000  # remembered neighbour checks per process; the memory is cleared beyond it
+PAIRS_KEPT = 100_000  # remembered neighbour checks per process; the memory is cleared beyond it
 
 
 class Merger:

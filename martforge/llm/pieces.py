@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from martforge.llm.merging import Merger
 
 MARK = "▁"  # stands for a space inside pieces
-WORDS_KEPT = 300_000  # remembered words per process; the memory is cleared beyond it
+WORDS_KEPT = 200_000  # remembered words per process; the memory is cleared beyond it
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LATIN_RUNS = re.compile(f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+")
