@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.functions import CALENDAR_END, CALENDAR_START
 from martforge.operators import quality
 from martforge.plans.checks import source_freshness_of
 from martforge.plans.incremental import refresh_sales_daily
@@ -64,13 +65,15 @@ def refresh_warehouse(
     raw: Mapping[str, DataFrame],
     now: str | None,
     full_refresh: bool = False,
+    calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
 ) -> BuildResult:
     """Build every model from the raw tables into ``store``.
 
     ``now`` (``yyyy-MM-dd HH:mm:ss`` UTC) is the clock the freshness gate
     measures against; None skips the gate. If any refreshed source is
     error-stale nothing is built. ``full_refresh`` rebuilds the daily mart
-    from scratch instead of merging the lookback window.
+    from scratch instead of merging the lookback window. ``calendar`` gives the first and
+    last day of the date dimension; orders outside it fail the date checks.
     """
     spark = store.spark
     use_utc(spark)
@@ -83,7 +86,7 @@ def refresh_warehouse(
         rows = [(m, "skipped", None) for m in MODEL_ORDER]
         return BuildResult(spark.createDataFrame(rows, SUMMARY_SCHEMA), None, freshness)
 
-    models = Models(spark, raw)
+    models = Models(spark, raw, calendar)
     suite = quality.declared_suite()
     status: dict[str, str] = {}
     counts: dict[str, int | None] = {}

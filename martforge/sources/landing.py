@@ -101,11 +101,12 @@ def csv_batch_scan(spark: SparkSession, path: str, columns: Sequence[tuple[str,
     matter and leading zeros survive; then each expected column is cast to its
     type. The header must name exactly the expected columns, or
     :class:`LandingSchemaMismatch` is raised. A row with fewer or more fields
-    than the header fails the read as a whole (``FAILFAST``), as does a value
+    than the header fails the read as a whole (``FAILFAST``), as does a part file
+    of a folder whose header differs from the first one's, or a value
     that does not cast under ANSI rules. Quoted line breaks, commas and doubled
     quotes round-trip; empty text reads as NULL.
     """
-    text = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
+    text = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
     header = text.columns
     expected = [n for n, _ in columns]
     missing = [c for c in expected if c not in header]

@@ -70,11 +70,14 @@ class Warehouse:
 
         ``rows`` carries the table's other columns (by name); its own
         ``load_date`` column, if any, is ignored. Rows of other batches are not
-        touched, and an empty ``rows`` leaves the partition empty.
+        touched, and an empty ``rows`` leaves the partition empty. The rows are
+        staged first, so a source that cannot be read leaves the partition as it was.
         """
         target = [f.name for f in self.table(name).schema.fields if f.name != "load_date"]
-        view = f"{self.database}__load_{uuid.uuid4().hex[:12]}"
-        rows.select(*target).createOrReplaceTempView(view)
+        load = uuid.uuid4().hex[:12]
+        view, staging = f"{self.database}__load_{load}", f"{self.location}/staging/{name}-{load}"
+        rows.select(*target).write.mode("errorifexists").parquet(staging)
+        self.spark.read.parquet(staging).createOrReplaceTempView(view)
         try:
             cols = ", ".join(f"`{c}`" for c in target)
             self.spark.sql(
@@ -83,6 +86,12 @@ class Warehouse:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+            self._delete(staging)
+
+    def _delete(self, path: str) -> None:
+        """Delete a folder that this store wrote in this run."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def raw_location(self, name: str) -> str:
         return f"{self.location}/raw/{name}"
@@ -108,14 +117,18 @@ class Warehouse:
         or re-pointed, so table and column descriptions survive the rewrite.
         ``cluster_by`` sorts rows within each write task (no shuffle), so the
         Parquet row-group statistics of those columns let range filters skip
-        whole row groups.
+        whole row groups. New columns are added to the catalog entry; a missing
+        column or another type raises ValueError before anything is written.
         """
+        added = self._added_columns(df, name) if self.exists(name) else []
         path = f"{self.location}/tables/{name}/v-{uuid.uuid4().hex}"
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
         self._versions.setdefault(name, []).append(path)
         if self.exists(name):
+            if added:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({', '.join(added)})")
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quote(path)}")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:
@@ -123,6 +136,14 @@ class Warehouse:
         self.describe(name, description, column_descriptions)
         return self.table(name)
 
+    def _added_columns(self, df: DataFrame, name: str) -> list[str]:
+        """Definitions of the columns that ``df`` has and the stored table lacks."""
+        held, new = dict(self.table(name).dtypes), dict(df.dtypes)
+        changed = [c for c, kind in held.items() if new.get(c) != kind]
+        if changed:
+            raise ValueError(f"{name}: columns missing or of another type than stored: {', '.join(changed)}")
+        return [f"`{c}` {kind}" for c, kind in new.items() if c not in held]
+
     def describe(
         self, name: str, description: str | None = None, column_descriptions: Mapping[str, str] | None = None
     ) -> None:
@@ -141,11 +162,8 @@ class Warehouse:
         """
         written = self._versions.get(name, [])
         stale, self._versions[name] = written[:-keep] if keep else written, written[-keep:] if keep else []
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in stale:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            self._delete(path)
         return len(stale)
 
     def merge(self, updates: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -170,10 +188,12 @@ def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
 
     Keys compare with NULL-safe equality, so a NULL key is replaced like any
     other value. Both sides are shuffled on the key once; merging the same
-    updates twice gives the same rows as merging them once.
+    updates twice gives the same rows as merging them once. Columns that only
+    the updates have are NULL in the rows kept.
     """
-    key_rows = updates.select(*keys).distinct()
+    key_rows = updates.select(*keys)
     cond = [target[k].eqNullSafe(key_rows[k]) for k in keys]
     kept = target.join(key_rows, cond, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    new = [c for c in updates.columns if c not in target.columns]
+    return kept.unionByName(updates.select(*target.columns, *new), allowMissingColumns=True)
 

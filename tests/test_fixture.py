@@ -123,3 +123,15 @@ def test_error_check_skips_dependents(spark, raw):
     assert status["stg_orders"] == "skipped"
     assert status["fact_orders"] == "skipped" and status["agg_sales_daily"] == "skipped"
     assert status["dim_customers"] == "built" and status["dim_date"] == "built"
+
+
+def test_wider_calendar_takes_later_orders(spark, raw):
+    later = dict(raw)
+    # a made-up order of 2021, past the end of the default calendar
+    later["raw_orders"] = raw["raw_orders"].withColumn(
+        "order_purchase_timestamp",
+        F.when(F.col("order_id") == "o3", F.lit("2021-03-01 10:00:00")).otherwise(F.col("order_purchase_timestamp")),
+    )
+    built = warehouse.refresh_warehouse(new_warehouse(spark), later, "2018-10-02 12:00:00", calendar=("2016-01-01", "2021-12-31"))
+    status = {r["model"]: r["status"] for r in built.summary.collect()}
+    assert status["fact_orders"] == status["agg_orders"] == "built"

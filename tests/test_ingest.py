@@ -162,3 +162,33 @@ def test_padding_is_kept(spark, folder):
     cols = tuple((c, "string") for c in SELLER_HEADER.split(","))
     row = landing.csv_batch_scan(spark, path, cols).first()
     assert (row["seller_city"], row["seller_state"]) == ("  campinas\t", " sp ")
+
+
+def test_failed_reload_keeps_the_partition(spark, folder):
+    # made-up seller rows; the reload has a row that is too short
+    _seller_batch(folder, "2018-10-01", "s1,01037,campinas,SP\ns2,30000,bh,MG\n")
+    store = new_warehouse(spark)
+    ingest.ingest_batch(store, folder, "2018-10-01", "2018-10-01 06:00:00", ["raw_sellers"])
+    _seller_batch(folder, "2018-10-01", "s1,01037,campinas,SP\ns3,40000\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.ingest_batch(store, folder, "2018-10-01", "2018-10-01 07:00:00", ["raw_sellers"])
+    assert sorted(r["seller_id"] for r in store.table("raw_sellers").collect()) == ["s1", "s2"]
+
+
+def test_part_files_with_different_headers_are_rejected(spark, folder):
+    # made-up rows whose second part file names its columns in another order
+    _write(f"{folder}/sellers.csv/part-0.csv", f"{SELLER_HEADER}\ns1,01037,campinas,SP\n")
+    _write(f"{folder}/sellers.csv/part-1.csv", "seller_id,seller_zip_code_prefix,seller_state,seller_city\ns2,30000,MG,bh\n")
+    columns = [(name, "string") for name in SELLER_HEADER.split(",")]
+    with pytest.raises(Exception, match="header"):
+        landing.csv_batch_scan(spark, f"{folder}/sellers.csv", columns).collect()
+
+
+def test_new_columns_are_stored_and_lost_ones_refused(spark):
+    store = new_warehouse(spark)
+    store.overwrite(spark.createDataFrame([(1, "a")], "k long, v string"), "t", "a table", {"v": "a value"})
+    store.merge(spark.createDataFrame([(2, "b", 5)], "k long, v string, extra int"), "t", ["k"])
+    assert sorted(map(tuple, store.table("t").collect())) == [(1, "a", None), (2, "b", 5)]
+    assert {c.name: c.description for c in spark.catalog.listColumns(f"{store.database}.t")}["v"] == "a value"
+    with pytest.raises(ValueError, match="extra"):
+        store.overwrite(spark.createDataFrame([(1, "a")], "k long, v string"), "t")
