@@ -65,11 +65,16 @@ def fit_weights(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str
         yield pa.RecordBatch.from_pydict({"bucket": used, "raw": totals[0][used], "target": totals[1][used]})
 
     found = marked.mapInArrow(counted, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
-    totals = np.full((2, BUCKETS), SMOOTHING)
+    totals = np.zeros((2, BUCKETS))
     for bucket, raw, target in found.collect():  # one row per bucket
-        totals[:, bucket] += raw, target
-    shares = np.log(totals / totals.sum(axis=1, keepdims=True))
-    return shares[1] - shares[0] if totals[1].sum() > BUCKETS * SMOOTHING else np.zeros(BUCKETS)
+        totals[:, bucket] = raw, target
+    return log_ratio(*totals)
+
+
+def log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log of target counts over those expected from the raw text; zeros if there is no target text."""
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
 def log_weight(text: Column, weights: np.ndarray) -> Column:

@@ -1,0 +1,59 @@
+"""Nearest neighbours against brute force, and main texts of small made-up pages."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from martforge.llm.neighbours import build_index, nearest_neighbours, search, usable_vectors
+from martforge.llm.page_text import extract_group, extract_text
+from martforge.llm.storage import stored
+
+
+def test_recall_against_brute_force(spark, sf01):
+    table = spark.read.parquet(f"{sf01}/embeddings.parquet")
+    rows = stored(usable_vectors(table), "vectors")
+    found = search(stored(build_index(rows, shard_rows=200), "graphs"), rows.where("key % 50 = 0")).collect()
+    ids, vectors = zip(*((r["key"], r["vector"]) for r in rows.collect()), strict=True)
+    ids, vectors = np.array(ids), np.array(vectors)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = total = 0
+    for query in (i for i in ids if i % 50 == 0):
+        scores = unit @ unit[ids == query][0]
+        best = [i for i in ids[np.lexsort((ids, -scores))] if i != query][:5]
+        own = [r for r in found if r["query_id"] == query]
+        assert [r["rank"] for r in sorted(own, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
+        assert all(abs(r["score"] - scores[ids == r["vec_id"]][0]) < 1e-12 for r in own)
+        hits, total = hits + len({r["vec_id"] for r in own} & set(best)), total + 5
+    assert hits >= 0.9 * total
+
+
+def test_odd_vectors(spark):
+    nan = float("nan")
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [None, 1.0]), (6, [1.0, 0.0]), (6, [1.0, 0.0]), (None, [1.0, 1.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("key") == 0).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 1, 1.0), (2, 6, 1.0)]
+
+
+def page(number, extra="", body=None):
+    text = body or f"<h1>Title {number}</h1><p>Story&nbsp;{number} &amp; <b>more</b>\n text<br>here<p>End {number}"
+    return (
+        f"<html><head><title>T{number}</title><script>var a='</p>'</script></head><body><nav>Menu</nav><div>Follow our channel</div>"
+        f"<div>{text}</div><!-- <p>x</p> --><div class='comments'><p>Nice {number}</p></div>{extra}<footer>&copy; x</footer></body></html>"
+    )
+
+
+def test_template_and_marked_parts_go():
+    texts = extract_group([page(i) for i in range(6)])
+    assert texts == [f"Title {i}\nStory {i} & more text here\nEnd {i}" for i in range(6)]
+
+
+def test_single_and_broken_pages():
+    assert extract_group(["", "plain &lt;text&gt;", "<p>a<p>b</div></i>", "<article>main</article><p>other"]) == ["", "plain <text>", "a\nb", "main"]
+    assert len(extract_group(["<p>x</p>" * 5000])[0]) == 9999
+
+
+def test_every_row_comes_back(spark):
+    rows = [(i, "http://h.com/x" if i % 3 else None, page(i)) for i in range(80)] + [(None, None, None), (5, "http://h.com/x", page(5))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))
+    found = extract_text(pages).collect()
+    assert len(found) == len(rows) and all(r["text"] for r in found if r["key"] is not None)
+    assert extract_text(pages.limit(0)).count() == 0
