@@ -54,9 +54,12 @@ def key_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key's copies within one batch are collapsed first (map-side, by a
     grouping), so the window over each key's history sees at most one row per
     batch. Values compare as stored, column by column, NULL equal to NULL.
+    ``copies`` is the number of rows the key has in the batch.
     """
     data_cols = [c for c in df.columns if c not in LINEAGE_COLUMNS and c not in keys]
-    one_per_batch = df.groupBy(*keys, "load_date").agg(*[F.first(c, ignorenulls=False).alias(c) for c in data_cols])
+    one_per_batch = df.groupBy(*keys, "load_date").agg(
+        F.count(F.lit(1)).alias("__copies"), *[F.first(c, ignorenulls=False).alias(c) for c in data_cols]
+    )
     history = Window.partitionBy(*keys).orderBy("load_date")
     seen_before = F.lag(F.lit(1)).over(history).isNotNull()
     same = reduce(
@@ -65,22 +68,17 @@ def key_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.lit(True),
     )
     status = F.when(~seen_before, "new").when(same, "unchanged").otherwise("changed")
-    return one_per_batch.select(*keys, "load_date", status.alias("status"))
+    return one_per_batch.select(*keys, "load_date", status.alias("status"), F.col("__copies").alias("copies"))
 
 
 def batch_delta(table_name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch of one table: rows, and its distinct keys split into new, changed and unchanged."""
-    counts = key_versions(df, keys).groupBy("load_date").agg(
+    return key_versions(df, keys).groupBy("load_date").agg(
+        F.sum("copies").alias("rows"),
         F.count_if(F.col("status") == "new").alias("new_keys"),
         F.count_if(F.col("status") == "changed").alias("changed_keys"),
         F.count_if(F.col("status") == "unchanged").alias("unchanged_keys"),
-    )
-    rows = df.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
-    # both sides hold one row per batch
-    return rows.join(counts, "load_date", "left").select(
-        F.lit(table_name).alias("table_name"), "load_date", "rows",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new_keys", "changed_keys", "unchanged_keys")],
-    )
+    ).select(F.lit(table_name).alias("table_name"), "load_date", "rows", "new_keys", "changed_keys", "unchanged_keys")
 
 
 def batch_delta_summary(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
