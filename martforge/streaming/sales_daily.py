@@ -4,13 +4,18 @@ Both raw streams feed one query (a union with a ``kind`` marker), so every
 micro-batch sees a consistent pair of current-state tables. For each
 micro-batch:
 
-1. the purchase days of the touched orders are noted as they stood before
-   the batch (an order may move to another day);
+1. the purchase days of the touched orders are stored as they stood before
+   the batch (an order may move to another day), beside those that a failed
+   attempt left behind;
 2. the current orders and current lines are updated (newest row per key);
 3. the days of the touched orders after the update are added;
 4. exactly those days are recomputed from the current tables, reading only
    the orders of those days and their lines, and they replace the stored
-   days (a day that lost all its lines disappears).
+   days (a day that lost all its lines disappears); then the stored days are
+   cleared.
+
+An attempt that fails halfway leaves its days stored, so the next one still
+knows the day that an already updated order came from.
 
 Unlike the lookback refresh, a late change to an old order corrects its old
 day. Days are bounded by the calendar, so the touched-day list is broadcast.
@@ -31,6 +36,7 @@ from martforge.sources.warehouse import Warehouse
 from martforge.streaming.current import upsert_latest
 
 ORDERS, ITEMS, MART = "current_orders", "current_order_items", "agg_sales_daily"
+PENDING = "days_to_recompute"
 
 
 def change_stream(spark: SparkSession, orders_source: str, items_source: str) -> DataFrame:
@@ -66,9 +72,10 @@ def fold_changes(store: Warehouse, batch: DataFrame) -> None:
         ids = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
         before = None
         if store.exists(ORDERS):
-            # the touched days as they stood before this batch, taken before the tables change
-            before = _kept(_days_of(store.table(ORDERS), ids))
-            held.append(before)
+            before = _days_of(store.table(ORDERS), ids)
+            if store.exists(PENDING):
+                before = before.unionByName(store.table(PENDING)).distinct()
+            before = store.overwrite(before, PENDING)
         orders = upsert_latest(store, ORDERS, new_orders, ["order_id"])
         items = upsert_latest(store, ITEMS, new_items, ["order_id", "order_item_id"])
         after = _days_of(orders, ids)
@@ -83,10 +90,11 @@ def fold_changes(store: Warehouse, batch: DataFrame) -> None:
             return
         kept = store.table(MART).join(days, DAY, "left_anti")
         store.overwrite(kept.unionByName(fresh), MART)
+        store.overwrite(store.table(PENDING).limit(0), PENDING)
     finally:
         for df in held:
             df.unpersist()
-    for name in (ORDERS, ITEMS, MART):
+    for name in (ORDERS, ITEMS, MART, PENDING):
         store.prune_versions(name)
 
 

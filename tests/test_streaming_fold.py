@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from martforge.plans.models import new_warehouse
+import pytest
+from pyspark.sql import functions as F
+
+from martforge.plans.models import Models, new_warehouse
+from martforge.streaming import sales_daily
 from martforge.streaming.current import upsert_latest
+from tests.fixture import raw_tables
 from tests.oracle import rows_of_spark
 
 SCHEMA = "order_id string, status string, load_date date, ingestion_ts timestamp"
@@ -27,3 +32,30 @@ def test_late_batch_never_replaces_newer_rows(spark):
     twice = rows_of_spark(upsert_latest(store, "t", late, ["order_id"]))
     assert once == twice
     assert [(r[0], r[1]) for r in once] == [("a", "delivered"), ("b", "created"), ("c", "created")]
+
+
+def test_daily_mart_survives_a_failed_attempt(spark, monkeypatch):
+    # made-up change: order o1 moves to another day in the second batch
+    raw = raw_tables(spark)
+    orders, items = raw["raw_orders"], raw["raw_order_items"]
+    moved = orders.where("order_id = 'o1'").withColumns({
+        "order_purchase_timestamp": F.lit("2018-02-03 12:00:00"),
+        "load_date": F.lit("2018-10-03").cast("date"),
+        "ingestion_ts": F.lit("2018-10-03 06:00:00").cast("timestamp"),
+    })
+
+    def changes(orders, items):
+        tagged = orders.withColumn("kind", F.lit("order"))
+        return tagged.unionByName(items.withColumn("kind", F.lit("item")), allowMissingColumns=True)
+
+    store = new_warehouse(spark)
+    sales_daily.fold_changes(store, changes(orders, items))
+    with monkeypatch.context() as broken:
+        broken.setattr(sales_daily.marts, "agg_sales_daily", lambda *_: 1 / 0)  # fails after both tables are updated
+        with pytest.raises(ZeroDivisionError):
+            sales_daily.fold_changes(store, changes(moved, items.limit(0)))
+    sales_daily.fold_changes(store, changes(moved, items.limit(0)))
+
+    full = Models(spark, {**raw, "raw_orders": orders.unionByName(moved)}).agg_sales_daily
+    assert rows_of_spark(store.table(sales_daily.MART).select(*full.columns)) == rows_of_spark(full)
+    assert store.table(sales_daily.PENDING).isEmpty()
