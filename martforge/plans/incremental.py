@@ -100,13 +100,13 @@ def replay_incremental_daily(spark: SparkSession, root: str) -> DataFrame:
 def compare_daily(mart: DataFrame, full: DataFrame) -> DataFrame:
     """Purchase days where a maintained daily mart and a full recomputation disagree.
 
-    One full outer join on the date key. A day present on one side only is
+    One full outer join on the date key, orders without a day included. A day present on one side only is
     reported; otherwise money is compared as exact two-decimal numbers and
     counts exactly, NULL equal to NULL.
     """
     compared = ["gmv_sum", "items_cnt", "delivered_orders_cnt", "on_time_orders_cnt", "orders_in_fact_cnt"]
     m = mart.select(DAY, F.lit(True).alias("__in_mart"), *[F.col(c).alias(f"{c}_mart") for c in compared])
-    f = full.select(DAY, F.lit(True).alias("__in_full"), *[F.col(c).alias(f"{c}_full") for c in compared])
+    f = full.select(F.col(DAY).alias("__day"), F.lit(True).alias("__in_full"), *[F.col(c).alias(f"{c}_full") for c in compared])
 
     def differs(c: str) -> F.Column:
         a, b = F.col(f"{c}_mart"), F.col(f"{c}_full")
@@ -116,8 +116,8 @@ def compare_daily(mart: DataFrame, full: DataFrame) -> DataFrame:
 
     one_side = F.col("__in_mart").isNull() | F.col("__in_full").isNull()
     cond = reduce(lambda x, y: x | y, [differs(c) for c in compared], one_side)
-    return m.join(f, DAY, "full_outer").where(cond).select(
-        DAY,
+    return m.join(f, F.col(DAY).eqNullSafe(F.col("__day")), "full_outer").where(cond).select(
+        F.coalesce(DAY, "__day").alias(DAY),
         F.col("gmv_sum_mart").cast("double"), F.col("gmv_sum_full").cast("double"),
         "items_cnt_mart", "items_cnt_full",
         "delivered_orders_cnt_mart", "delivered_orders_cnt_full",
@@ -260,12 +260,14 @@ def fact_orders_incremental(spark: SparkSession, root: str, start_through: str)
 
 
 def touched_months(models: Models, new_stg_orders: DataFrame, new_stg_items: DataFrame) -> DataFrame:
-    """Purchase months (from the current orders) of every order that appears in new batches."""
+    """Purchase months (from the current orders) of every order that appears in new batches.
+
+    The month is NULL for orders without a readable purchase date.
+    """
     ids = new_stg_orders.select("order_id").unionByName(new_stg_items.select("order_id")).distinct()
     return (
         ids.join(models.int_orders_latest.select("order_id", "order_purchase_dt"), "order_id")
         .select(year_month_of_key(date_key("order_purchase_dt")).alias("year_month"))
-        .where(F.col("year_month").isNotNull())
         .distinct()
     )
 
@@ -276,12 +278,10 @@ def rebuild_touched_months(store: Warehouse, models: Models, months: DataFrame)
     Lines are filtered to the touched months before aggregating; the month list
     is bounded by the calendar, so it is broadcast.
     """
-    months = F.broadcast(months)
-    lines = models.fact_order_items.withColumn("year_month", year_month_of_key(DAY)).join(
-        months, "year_month", "left_semi"
-    ).drop("year_month")
+    months = F.broadcast(months.select(F.col("year_month").alias("touched")))
+    lines = models.fact_order_items.join(months, year_month_of_key(DAY).eqNullSafe(F.col("touched")), "left_semi")
     fresh = marts.agg_seller_monthly(models.fact_orders, lines)
-    kept = store.table("agg_seller_monthly").join(months, "year_month", "left_anti")
+    kept = store.table("agg_seller_monthly").join(months, F.col("year_month").eqNullSafe(F.col("touched")), "left_anti")
     return store.overwrite(kept.unionByName(fresh), "agg_seller_monthly")
 
 
