@@ -6,7 +6,7 @@ hashes, so no join to a (growing) dimension table is needed to attach keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import (
@@ -93,24 +93,35 @@ def fact_orders(orders_latest: DataFrame) -> DataFrame:
     )
 
 
-def join_items_orders(items_latest: DataFrame, orders_latest: DataFrame) -> DataFrame:
+def join_items_orders(
+    items_latest: DataFrame, orders_latest: DataFrame, dropped: Observation | None = None
+) -> DataFrame:
     """Current lines with their order's customer and purchase date; lines of unknown orders drop out.
 
+    ``dropped`` receives their number (``lines``) from the same pass, once the result is written or collected.
+
     Both sides grow with the data, so the join is left to Catalyst and adaptive
     execution (sort-merge on ``order_id``, skew splitting if one order is hot).
     """
     orders = orders_latest.select("order_id", "customer_id", "order_purchase_dt")
-    return items_latest.select(
+    lines = items_latest.select(
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_ts", "price", "freight_value"
-    ).join(orders, "order_id", "inner")
+    )
+    if dropped is None:
+        return lines.join(orders, "order_id", "inner")
+    joined = lines.join(orders.withColumn("known", F.lit(True)), "order_id", "left")
+    return joined.observe(dropped, F.count_if(F.col("known").isNull()).alias("lines")).where("known").drop("known")
 
 
-def fact_order_items(items_latest: DataFrame, orders_latest: DataFrame) -> DataFrame:
+def fact_order_items(
+    items_latest: DataFrame, orders_latest: DataFrame, dropped: Observation | None = None
+) -> DataFrame:
     """One row per current line of a known order, with hashed keys, date keys and GMV.
 
-    ``item_gmv`` is price plus freight, NULL when either is NULL.
+    ``item_gmv`` is price plus freight, NULL when either is NULL. ``dropped`` is passed to
+    :func:`join_items_orders`.
     """
-    joined = join_items_orders(items_latest, orders_latest)
+    joined = join_items_orders(items_latest, orders_latest, dropped)
     return joined.select(
         "order_id",
         "order_item_id",

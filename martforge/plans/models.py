@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from martforge.functions import CALENDAR_END, CALENDAR_START
 from martforge.operators import current, marts, staging, star
@@ -246,11 +246,12 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Write the line fact, warning about current lines dropped because their order is unknown."""
     models = models_from_folder(spark, root)
     store = new_warehouse(spark)
+    dropped = Observation()
+    lines = star.fact_order_items(models.int_order_items_latest, models.int_orders_latest, dropped)
     stored = store.overwrite(
-        models.fact_order_items, "fact_order_items", DESCRIPTIONS["fact_order_items"],
-        cluster_by=CLUSTER_BY["fact_order_items"],
+        lines, "fact_order_items", DESCRIPTIONS["fact_order_items"], cluster_by=CLUSTER_BY["fact_order_items"]
     )
-    orphans = star.orphan_order_items(models.int_order_items_latest, models.int_orders_latest).count()
+    orphans = dropped.get["lines"]
     if orphans:
         log.warning("fact_order_items: %d current lines dropped because their order is unknown", orphans)
     return stored

@@ -63,15 +63,16 @@ class BuildResult:
 def refresh_warehouse(
     store: Warehouse,
     raw: Mapping[str, DataFrame],
-    now: str | None,
+    now: str | None = None,
     full_refresh: bool = False,
     calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
+    gated: bool = True,
 ) -> BuildResult:
     """Build every model from the raw tables into ``store``.
 
     ``now`` (``yyyy-MM-dd HH:mm:ss`` UTC) is the clock the freshness gate
-    measures against; None skips the gate. If any refreshed source is
-    error-stale nothing is built. ``full_refresh`` rebuilds the daily mart
+    measures against, by default the current time. If any refreshed source is
+    error-stale nothing is built, unless ``gated`` is False. ``full_refresh`` rebuilds the daily mart
     from scratch instead of merging the lookback window. ``calendar`` gives the first and
     last day of the date dimension; orders outside it fail the date checks.
     """
@@ -80,7 +81,7 @@ def refresh_warehouse(
     freshness_tables = {t: raw[t] for t in FRESHNESS_TABLES if t in raw}
     at = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     freshness = source_freshness_of(freshness_tables, at)
-    stale = [] if now is None else [r["table_name"] for r in freshness.where("status = 'error'").collect()]
+    stale = [r["table_name"] for r in freshness.where("status = 'error'").collect()] if gated else []
     if stale:
         log.error("sources too stale to build: %s", ", ".join(stale))
         rows = [(m, "skipped", None) for m in MODEL_ORDER]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from martforge.operators import star
 from martforge.operators.marts import agg_orders
 from martforge.plans import incremental, warehouse
 from martforge.plans.models import Models, new_warehouse
 from martforge.sources.raw import as_of
 from tests.fixture import BATCH_1, raw_tables
+from tests.oracle import rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +101,18 @@ def test_orphan_line_is_dropped(models):
     assert models.fact_order_items.count() == 6
 
 
+def test_line_fact_counts_dropped_lines_while_it_is_read(models):
+    dropped = Observation()
+    lines = star.fact_order_items(models.int_order_items_latest, models.int_orders_latest, dropped)
+    assert rows_of_spark(lines) == rows_of_spark(models.fact_order_items)
+    assert dropped.get == {"lines": 1}
+
+
+def test_gate_uses_the_clock_by_default(spark, raw):
+    stale = warehouse.refresh_warehouse(new_warehouse(spark), raw)
+    assert {r["status"] for r in stale.summary.collect()} == {"skipped"}
+
+
 def test_build_gates_on_freshness_and_checks(spark, raw):
     store = new_warehouse(spark)
     stale = warehouse.refresh_warehouse(store, raw, now="2018-10-09 06:00:00")
@@ -135,3 +150,18 @@ def test_wider_calendar_takes_later_orders(spark, raw):
     built = warehouse.refresh_warehouse(new_warehouse(spark), later, "2018-10-02 12:00:00", calendar=("2016-01-01", "2021-12-31"))
     status = {r["model"]: r["status"] for r in built.summary.collect()}
     assert status["fact_orders"] == status["agg_orders"] == "built"
+
+
+def test_orders_without_a_day_compare_and_rebuild_like_others(spark, raw):
+    # made-up damage: no purchase time of order o1 can be read
+    undated = {**raw, "raw_orders": raw["raw_orders"].withColumn(
+        "order_purchase_timestamp", F.when(F.col("order_id") != "o1", F.col("order_purchase_timestamp"))
+    )}
+    now, before = Models(spark, undated), Models(spark, {n: df.where("order_id <> 'o1'") if "order_id" in df.columns else df
+                                                         for n, df in undated.items()})
+    assert incremental.compare_daily(now.agg_sales_daily, now.agg_sales_daily).isEmpty()
+    store = new_warehouse(spark)
+    store.overwrite(before.agg_seller_monthly, "agg_seller_monthly")
+    months = incremental.touched_months(now, now.stg_orders.where("order_id = 'o1'"), now.stg_order_items.limit(0))
+    rebuilt = incremental.rebuild_touched_months(store, now, months)
+    assert rows_of_spark(rebuilt) == rows_of_spark(now.agg_seller_monthly)
