@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from martforge.functions import CALENDAR_END, CALENDAR_START
 from martforge.operators import current, marts, staging, star
+from martforge.plans import descriptions
 from martforge.session import new_run_id, run_folder, use_utc
 from martforge.sources.raw import MODELLED_TABLES, read_raw_folder
 from martforge.sources.warehouse import Warehouse
@@ -138,20 +139,6 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, run_folder(spark, run_id), f"martforge_{run_id}")
 
 
-# Table descriptions stored with each written table.
-DESCRIPTIONS = {
-    "dim_customers": "Current customers, one row per customer_id, keyed by a hash of the id.",
-    "dim_sellers": "Current sellers, one row per seller_id, keyed by a hash of the id.",
-    "dim_products": "Current products, one row per product_id, keyed by a hash of the id.",
-    "dim_date": "Calendar days with Sunday-based weeks.",
-    "fact_orders": "One row per current order with date keys and delivery metrics.",
-    "fact_order_items": "One row per current line of a known order, with hashed keys and GMV.",
-    "agg_orders": "Every current order with its line totals.",
-    "agg_sales_daily": "Daily sales and delivery KPIs per purchase day.",
-    "agg_seller_monthly": "Monthly sales and delivery KPIs per seller and purchase month.",
-}
-
-
 def write_model(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Build one table model from all batches, write it in full, and return it as stored.
 
@@ -248,9 +235,7 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     store = new_warehouse(spark)
     dropped = Observation()
     lines = star.fact_order_items(models.int_order_items_latest, models.int_orders_latest, dropped)
-    stored = store.overwrite(
-        lines, "fact_order_items", DESCRIPTIONS["fact_order_items"], cluster_by=CLUSTER_BY["fact_order_items"]
-    )
+    stored = write_table(store, lines, "fact_order_items")
     orphans = dropped.get["lines"]
     if orphans:
         log.warning("fact_order_items: %d current lines dropped because their order is unknown", orphans)
@@ -306,6 +291,12 @@ CLUSTER_BY = {
 }
 
 
+def write_table(store: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """Write a table model in full, with the texts that describe it and its columns."""
+    texts = descriptions.column_texts(rows)
+    return store.overwrite(rows, name, descriptions.TABLES[name], texts, cluster_by=CLUSTER_BY.get(name, ()))
+
+
 def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[str, DataFrame]:
     """Write the named table models (and the facts they read) and use the stored versions from then on.
 
@@ -319,7 +310,7 @@ def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[st
     stored = {}
 
     def write(name: str) -> DataFrame:
-        return store.overwrite(models.get(name), name, DESCRIPTIONS[name], cluster_by=CLUSTER_BY.get(name, ()))
+        return write_table(store, models.get(name), name)
 
     # dimensions, calendar and facts are independent; the marts read the stored facts
     first = [n for n in TABLE_MODELS if n in wanted and n not in TABLE_DEPENDENCIES]

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from martforge.functions import CALENDAR_END, CALENDAR_START
 from martforge.operators import quality
+from martforge.plans import descriptions
 from martforge.plans.checks import source_freshness_of
 from martforge.plans.incremental import refresh_sales_daily
-from martforge.plans.models import CLUSTER_BY, DESCRIPTIONS, Models
+from martforge.plans.models import Models, write_table
 from martforge.session import use_utc
 from martforge.sources.raw import FRESHNESS_TABLES
 from martforge.sources.warehouse import Warehouse
@@ -161,6 +162,8 @@ def _build(store: Warehouse, models: Models, name: str, full_refresh: bool) -> D
     if name in VIEWS:
         return store.publish_view(models.get(name), name)
     if name == "agg_sales_daily":
-        return refresh_sales_daily(store, models.fact_orders, models.fact_order_items, full=full_refresh)
-    return store.overwrite(models.get(name), name, DESCRIPTIONS.get(name), cluster_by=CLUSTER_BY.get(name, ()))
+        daily = refresh_sales_daily(store, models.fact_orders, models.fact_order_items, full=full_refresh)
+        store.describe(name, descriptions.TABLES[name], descriptions.column_texts(daily))
+        return daily
+    return write_table(store, models.get(name), name)
 

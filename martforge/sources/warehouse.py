@@ -150,7 +150,10 @@ class Warehouse:
         """Store a table description and per-column descriptions in the catalog."""
         if description is not None:
             self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {_quote(description)}")
+        held = {f.name: f.metadata.get("comment") for f in self.table(name).schema} if column_descriptions else {}
         for col, text in (column_descriptions or {}).items():
+            if held.get(col) == text:
+                continue
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{col}` COMMENT {_quote(text)}")
 
     def prune_versions(self, name: str, keep: int = 2) -> int:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martforge.operators import star
 from martforge.operators.marts import agg_orders
 from martforge.plans import incremental, warehouse
-from martforge.plans.models import Models, new_warehouse
+from martforge.plans.descriptions import column_texts
+from martforge.plans.models import TABLE_MODELS, Models, new_warehouse
 from martforge.sources.raw import as_of
 from tests.fixture import BATCH_1, raw_tables
 from tests.oracle import rows_of_spark
@@ -122,6 +123,8 @@ def test_build_gates_on_freshness_and_checks(spark, raw):
     assert status["agg_orders"] == ("built", 5)
     assert status["agg_sales_daily"] == ("built", 3)
     assert status["fact_order_items"] == ("built", 6)
+    for name in TABLE_MODELS:
+        assert {f.name: f.metadata.get("comment") for f in store.table(name).schema} == column_texts(store.table(name))
     warned = {r["check_name"] for r in fresh.checks.where("status = 'warn'").collect()}
     assert "relationships__int_order_items_latest__order_id__int_orders_latest" in warned
 
