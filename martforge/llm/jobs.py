@@ -75,7 +75,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_weights(docs: DataFrame, labels: DataFrame):
     """Importance weights that favour documents like those labelled good and not toxic."""
-    return resampling.fit_weights(docs, labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    return resampling.fit_weights(docs, good, language="lang")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

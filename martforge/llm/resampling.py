@@ -6,6 +6,9 @@ The log ratio of a text's probability under both is its importance weight. Addin
 Gumbel noise to the log weights and keeping the k largest sums draws k documents
 without replacement, each in proportion to its weight.
 
+Neither length nor language decides: a long text weighs as much as a stretch of it does
+on average, and the target's languages are brought to their shares of the corpus.
+
 The noise is a hash of the row, so a repeated task gives the same answer. The k-th
 largest sum is found by counting, in ever finer bins, without sorting or moving rows.
 """
@@ -25,6 +28,8 @@ BINS = 1 << 12
 TARGET_TEXTS = 20_000  # bound of the sample of good documents that shapes the target model
 SMOOTHING = 1.0
 MARGIN = 20.0  # a few rare words cost a good text this much
+STRETCH = 256  # n-grams that a longer text is scaled down to
+OWN_TEXT = float(BUCKETS)  # n-grams of a language's raw text that are mixed into its target text
 _SLICE = 1 << 20
 
 
@@ -42,33 +47,53 @@ def ngram_counts(text: bytes | None) -> np.ndarray:
     return counts
 
 
-def fit_weights(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
+def fit_weights(
+    docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", language: str | None = None
+) -> np.ndarray:
     """Log ratio of target to raw probability for each bucket.
 
     The raw model counts every document. The target model counts those whose key is in
-    ``good`` (column of the same name), or a sample of ``TARGET_TEXTS`` of them.
+    ``good`` (column of the same name), or a sample of ``TARGET_TEXTS`` of them, and gives
+    each value of the column ``language`` the share that it has of the raw text.
     """
     chosen = good.select(F.col(key).alias("key")).where("key is not null").distinct()
     chosen = chosen.orderBy(F.xxhash64("key"), "key").limit(TARGET_TEXTS).withColumn("good", F.lit(True))
-    rows = docs.select(F.col(key).alias("key"), F.encode(F.col(text), "UTF-8").alias("text")).where("text is not null")
-    marked = rows.join(F.broadcast(chosen), "key", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
+    rows = docs.select(F.col(key).alias("key"), F.encode(F.col(text), "UTF-8").alias("text"), spoken.alias("language"))
+    marked = rows.where("text is not null").join(F.broadcast(chosen), "key", "left")
+    marked = marked.select("text", F.coalesce("good", F.lit(False)).alias("good"), "language")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for is_good, words in zip(batch.column(1).to_pylist(), batch.column(0), strict=True):
+            for words, is_good, name in zip(batch.column(0), *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
                 counts = ngram_counts(words.as_py())
-                totals[0] += counts
+                own = totals.setdefault(name, np.zeros((2, BUCKETS), np.int64))
+                own[0] += counts
                 if is_good:
-                    totals[1] += counts
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_pydict({"bucket": used, "raw": totals[0][used], "target": totals[1][used]})
+                    own[1] += counts
+        for name, (raw, target) in totals.items():
+            used = np.flatnonzero(raw)
+            columns = {"language": [name] * len(used), "bucket": used, "raw": raw[used], "target": target[used]}
+            yield pa.RecordBatch.from_pydict(columns, pa.schema([("language", pa.string()), *((c, pa.int64()) for c in list(columns)[1:])]))
+
+    found = marked.mapInArrow(counted, "language string, bucket long, raw long, target long").groupBy("language", "bucket")
+    table = found.agg(F.sum("raw"), F.sum("target")).toArrow()  # one row per language and bucket
+    names, row = np.unique(np.array(table.column(0).to_pylist(), str), return_inverse=True)
+    totals = np.zeros((2, len(names), BUCKETS))
+    totals[:, row, table.column(1).to_numpy()] = table.column(2).to_numpy(), table.column(3).to_numpy()
+    return log_ratio(totals[0].sum(axis=0), balanced(*totals))
+
 
-    found = marked.mapInArrow(counted, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
-    totals = np.zeros((2, BUCKETS))
-    for bucket, raw, target in found.collect():  # one row per bucket
-        totals[:, bucket] = raw, target
-    return log_ratio(*totals)
+def balanced(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Target counts of all languages (rows), each brought to its share of the raw text.
+
+    Some of a language's raw text counts as target text, so that a language with few or no
+    target texts is judged mildly or not at all.
+    """
+    raw_size, target_size = raw.sum(axis=1, keepdims=True), target.sum(axis=1, keepdims=True)
+    mixed = (target + OWN_TEXT * raw / raw_size) / (target_size + OWN_TEXT)
+    return (mixed * raw_size).sum(axis=0) * (target.sum() / max(raw.sum(), 1))
 
 
 def log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -78,13 +103,14 @@ def log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def log_weight(text: Column, weights: np.ndarray) -> Column:
-    """Log importance weight of a text; 0 for null and empty texts."""
+    """Log importance weight of a text, or of ``STRETCH`` average n-grams of a longer one; 0 for null and empty texts."""
 
     @F.pandas_udf("double")
     def weighed(texts: pd.Series) -> pd.Series:
         def one(words: bytes | None) -> float:
             slices = range(0, len(words or b""), _SLICE)
-            return float(sum(weights[hashed_ngrams(words[at : at + _SLICE])].sum() for at in slices))
+            total = float(sum(weights[hashed_ngrams(words[at : at + _SLICE])].sum() for at in slices))
+            return total * min(1.0, STRETCH / max(len(words or b""), 1))
 
         return pd.Series([one(t) for t in texts], dtype="float64")
 

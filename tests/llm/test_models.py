@@ -55,6 +55,19 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert math.isclose(noise, 0.5772, abs_tol=0.05)
 
 
+def test_clean_long_texts_of_every_language_stay(spark):
+    # made-up languages of random words, and made-up junk; the good texts are nearly all in one language
+    rng = random.Random(8)
+    words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(200)] for lang, letters in (("x", "abcdef"), ("y", "mnopqr"), ("z", "uvwäöü"))}
+    rows = [(i, " ".join(rng.choices(words["xyz"[i % 3]], k=rng.choice([200, 4000]))), "xyz"[i % 3]) for i in range(120)]
+    junk = [(200 + i, " ".join(rng.choices(["$$$", "%buy%", "###", "&&"], k=400)), "xyz"[i % 3]) for i in range(12)]
+    docs = spark.createDataFrame([*rows, *junk], "doc_id long, text string, lang string")
+    labels = docs.where("doc_id < 120 and (lang = 'x' or lang = 'y' and doc_id < 20)").selectExpr("doc_id", "1 quality", "0 toxic")
+    kept = resampling.keep_resampled(docs, jobs.quality_weights(docs, labels))
+    found = {r["doc_id"] for r in kept.select("doc_id").collect()}
+    assert found >= set(range(120)) and not found & {r[0] for r in junk if r[2] != "z"}
+
+
 def test_url_rules_and_model(spark):
     urls = [
         "http://Sub.Example.ORG/es/1?x#y", "http://example.org/en/12", "http://example.org/en/2", "https://a.com/fr/9", "https://a.com/de/9",
