@@ -5,7 +5,8 @@ places of every term in ascending order. ``search`` intersects those lists: for
 phrase it starts from the segment's rarest term, shifts the places by the term's
 offset in the phrase, and keeps those that the next rarer terms confirm, until all
 terms are used. What remains are exact matches. It also reports proximity matches:
-items whose rarest terms stand close together without the exact wording.
+items whose rarest terms stand close together without the exact wording. How rare a
+term is counts over the whole corpus, so that matches don't depend on the segments.
 
 A segment is searched where it lies, so nothing but the benchmark travels. The
 benchmark is taken in blocks of bounded size.
@@ -165,20 +166,43 @@ def near_places(segment: Segment, terms: np.ndarray, span: int = NEAR_SPAN) -> n
     return places
 
 
-def search_segment(segment: Segment, items: list[tuple[str | None, list[bytes]]], size: int = PHRASE):
-    """Hit places, and the documents of exact and of proximity matches as sets of (document row, item)."""
+def count_terms(index: DataFrame, words: set[bytes]) -> dict[bytes, int]:
+    """How often each of ``words`` that the corpus has occurs in all segments."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for terms, ends in zip(batch.column(0), batch.column(1), strict=True):
+                counts = np.diff(ends.values.to_numpy(), prepend=0)
+                held = [(t, int(n)) for t, n in zip(terms.as_py(), counts, strict=True) if t in words]
+                columns = [pa.array([t for t, _ in held], pa.binary()), pa.array([n for _, n in held], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
+
+    found = index.select("terms", "term_ends").mapInArrow(counted, "term binary, n long").groupBy("term").agg(F.sum("n"))
+    return {bytes(term): n for term, n in found.collect()}  # one row per benchmark word
+
+
+def rarest_terms(words: list[bytes], counts: dict[bytes, int]) -> list[bytes]:
+    """The item's ``NEAR_TERMS`` rarest words that the corpus has, rarest first; none if it has fewer."""
+    known = sorted({w for w in words if w in counts}, key=lambda w: (counts[w], w))
+    return known[:NEAR_TERMS] if len(known) >= NEAR_TERMS else []
+
+
+def search_segment(segment: Segment, items: list[tuple[str | None, list[bytes], list[bytes]]], size: int = PHRASE):
+    """Hit places, and the documents of exact and of proximity matches as sets of (document row, item).
+
+    An item is its key, its words, and the terms that a proximity match needs.
+    """
     phrases, owners, near = [], [], set()
-    numbers, counts = segment.numbers, segment.ends - segment.starts
-    for owner, (item, words) in enumerate(items):
+    numbers = segment.numbers
+    for owner, (item, words, rarest) in enumerate(items):
         terms = np.array([numbers.get(w, -1) for w in words], np.int64)
         for start, end in phrases_of(words, size):
             if (terms[start:end] >= 0).all():
                 phrases.append(terms[start:end])
                 owners.append(owner)
-        distinct = np.unique(terms[terms >= 0])
-        if item is not None and len(distinct) >= NEAR_TERMS:
-            rarest = distinct[np.argsort(counts[distinct], kind="stable")[:NEAR_TERMS]]
-            docs = np.searchsorted(segment.doc_ends, near_places(segment, rarest), side="right")
+        if item is not None and rarest and all(w in numbers for w in rarest):
+            places = near_places(segment, np.array([numbers[w] for w in rarest], np.int64))
+            docs = np.searchsorted(segment.doc_ends, places, side="right")
             near |= {(int(d), item) for d in np.unique(docs)}
     which, starts = match_phrases(segment, phrases)
     lengths = np.array([len(p) for p in phrases], np.int64)[which] if len(which) else which
@@ -211,7 +235,9 @@ def search(index: DataFrame, benchmark: DataFrame, key: str = "item_id", text: s
 
 
 def _search_block(index: DataFrame, rows: list, size: int) -> DataFrame:
-    items = [(r["key"], words) for r in rows if (words := words_of(r["text"]))]
+    split = [(r["key"], words) for r in rows if (words := words_of(r["text"]))]
+    counts = count_terms(index, {w for _, words in split for w in words})
+    items = [(key, words, rarest_terms(words, counts)) for key, words in split]
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -63,6 +63,17 @@ def test_proximity_without_the_exact_wording(spark):
     assert found == {1: ([], ["i"]), 2: ([], []), 3: (["i"], [])}
 
 
+def test_proximity_does_not_depend_on_the_segments(spark):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi"
+    reworded = " ".join(reversed(item.split()[:-1]))
+    rows = [(1, "xi"), (2, reworded), (3, "xi " * 20)]  # "xi" is as rare as the others beside document 2, but common in all
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("i", item)], "item_id string, text string")
+    for words in (1, 14, 1000):
+        found = search(stored(build_index(docs, segment_words=words), "positions"), benchmark).collect()
+        assert {r["doc_id"]: r["near_items"] for r in found} == {1: [], 2: ["i"], 3: []}
+
+
 def test_drops_contaminated_rows_only(spark):
     item = " ".join(f"w{i}" for i in range(20))
     clean = " ".join(f"c{i}" for i in range(500))
