@@ -46,6 +46,12 @@ def test_template_and_marked_parts_go():
     assert texts == [f"Title {i}\nStory {i} & more text here\nEnd {i}" for i in range(6)]
 
 
+def test_template_after_long_texts_of_any_length_goes():
+    bodies = ["".join(f"<p>Part {n} of the long story {i}</p>" for n in range(120 + 9 * i)) for i in range(6)]
+    texts = extract_group([f"<body>{body}<div>Follow our channel</div></body>" for body in bodies])
+    assert texts == ["\n".join(f"Part {n} of the long story {i}" for n in range(120 + 9 * i)) for i in range(6)]
+
+
 def test_single_and_broken_pages():
     assert extract_group(["", "plain &lt;text&gt;", "<p>a<p>b</div></i>", "<article>main</article><p>other"]) == ["", "plain <text>", "a\nb", "main"]
     assert len(extract_group(["<p>x</p>" * 5000])[0]) == 9999
