@@ -203,7 +203,9 @@ def _search_block(index: DataFrame, block: pd.DataFrame, k: int, breadth: int) -
                 nodes = np.array(graph.search((query / length).astype(np.float32), breadth))
                 scores = (vectors[nodes] * query).sum(axis=1) / (norms[nodes] * length)
                 best: list[tuple[float, int]] = []
-                for at in np.argsort(-scores, kind="stable")[: 2 * k + 1]:
+                for at in np.argsort(-scores, kind="stable"):
+                    if len(best) >= k and -scores[at] > best[k - 1][0]:  # all that tie with the k-th are compared by id
+                        break
                     node = nodes[at]
                     first = ends[node - 1] if node else 0
                     own = ids[first : min(ends[node], first + k + 1)]  # ascending: ties go to the smaller ids

@@ -33,6 +33,12 @@ def test_odd_vectors(spark):
     assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 1, 1.0), (2, 6, 1.0)]
 
 
+def test_ties_of_scaled_vectors_go_to_the_smallest_ids(spark):
+    rows = [(i, [2.0**i, 2.0**i]) for i in range(20)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("key") == 0).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def page(number, extra="", body=None):
     text = body or f"<h1>Title {number}</h1><p>Story&nbsp;{number} &amp; <b>more</b>\n text<br>here<p>End {number}"
     return (
