@@ -20,7 +20,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; texts without letters and unclear mixtures go."""
+    """Documents in some language: texts without letters are meant to go.
+
+    Mixtures of languages stay, unless the network is almost evenly undecided between all it knows.
+    """
     network = jobs.language_network(spark, sf_dir)
     return docs.where(language.predict_language(F.col("text"), network)["score"] >= jobs.LEAST_LANGUAGE_SCORE)
 
