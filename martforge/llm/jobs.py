@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import contamination, language, neighbours, page_text, pieces, resampling, simhash, token_counts
-from martforge.llm import token_files, url_filter
+from martforge.llm import collocations, contamination, language, neighbours, page_text, pieces, ranked_search, resampling
+from martforge.llm import sharding, simhash, token_counts, token_files, url_filter
 from martforge.llm.storage import stored
 from martforge.session import run_folder
 
@@ -142,3 +142,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page."""
     found = page_text.extract_text(table(spark, folder, "pages"))
     return found.select(F.col("key").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of documents, equal in rows, that divide few groups of equal texts."""
+    docs = table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
+        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("print"),
+    )
+    placed = sharding.assign_shards(docs, shared=["print"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = stored(ranked_search.build_index(table(spark, folder, "documents")), "postings")
+    found = ranked_search.search(index, table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", "doc_id", "score")
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
