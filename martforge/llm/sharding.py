@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.llm.storage import stored
 
 SLACK = 1.05  # how far a shard may outgrow its share while documents move
-SETTLED = 0.001  # part of the linked documents that may still want to move at the end
+SETTLED = 0.001  # moves end once no larger part of the linked documents takes part
 _FINE = 1 << 20
 
 
@@ -55,6 +55,19 @@ def _wishes(linked: DataFrame, open_shards: list[int]) -> DataFrame:
     return all_votes.select("row", "key", "shard", "values", F.array_max(summed)["to"].alias("to"))
 
 
+def admitted(asked: list[tuple[int, int, int]], loads: list[float], quota: float) -> list[float]:
+    """The part of those who ask for each shard that it can take in without passing the quota.
+
+    ``asked`` holds (from, to, documents). Documents that leave make room, so the parts are lowered until they agree.
+    """
+    taken = [1.0] * len(loads)
+    wanted = [sum(n for _, to, n in asked if to == s) for s in range(len(loads))]
+    for _ in range(100):
+        room = [quota - load + sum(n * taken[to] for shard, to, n in asked if shard == s) for s, load in enumerate(loads)]
+        taken = [min(t, max(0.0, r / n)) if n else 1.0 for t, r, n in zip(taken, room, wanted, strict=True)]
+    return taken
+
+
 def propagate(linked: DataFrame, total: int, shards: int) -> tuple[DataFrame, list[float]]:
     """(row, values, shard) of the linked documents once hardly any moves, and about how many each shard holds."""
     share = total / shards
@@ -62,16 +75,18 @@ def propagate(linked: DataFrame, total: int, shards: int) -> tuple[DataFrame, li
     loads = [0.0] * shards
     for row in linked.groupBy("shard").count().collect():
         loads[row["shard"]] = row["count"]
-    for turn in range(2 * shards):
-        wishes = _wishes(linked, [s for s in range(shards) if loads[s] < share]).checkpoint()
+    still = 0
+    for turn in range(4 * shards):
+        # by turns, documents may ask for any shard, or only for those with room, where the ones turned away gather
+        wishes = _wishes(linked, [s for s in range(shards) if turn % 2 == 0 or loads[s] < share]).checkpoint()
         asked = [(r["shard"], r["to"], r["count"]) for r in wishes.where("to <> shard").groupBy("shard", "to").count().collect()]
-        wanted = [sum(n for _, to, n in asked if to == s) for s in range(shards)]
-        if sum(wanted) <= sum(loads) * SETTLED:
-            break
-        taken = [min(1.0, max(0.0, SLACK * share - loads[s]) / wanted[s]) if wanted[s] else 0.0 for s in range(shards)]
+        taken = admitted(asked, loads, SLACK * share)
         for shard, to, n in asked:
             loads[shard] -= n * taken[to]
             loads[to] += n * taken[to]
+        still = still + 1 if sum(n * taken[to] for _, to, n in asked) <= sum(loads) * SETTLED else 0
+        if still == 2:
+            break
         moves = _draw("key", F.lit(turn)) < F.array(*map(F.lit, taken))[F.col("to")]
         linked = wishes.select("row", "key", "values", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"))
     return linked.select("row", "values", "shard"), loads

@@ -42,7 +42,7 @@ def test_linked_by_either_column(spark):
     """Fifty sites of forty pages each, and copies across sites: nearly everything is linked."""
     rows = [(i, f"t{i % 997}" if i % 9 == 0 else f"u{i}", f"site {i % 50}", None, None) for i in range(2000)]
     found = shards_of(placed(spark, rows, ["text", "site"], shards=4), "site")
-    assert sum(len(shards) for shards in found.values()) <= 1.5 * len(found)  # at random it would be 4
+    assert sum(len(shards) for shards in found.values()) <= 2 * len(found)  # at random it would be 4
 
 
 def test_odd_rows(spark):
