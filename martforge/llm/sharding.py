@@ -44,7 +44,7 @@ def _wishes(linked: DataFrame, open_shards: list[int]) -> DataFrame:
     members = linked.select("row", "key", "shard", F.explode("values").alias("value"))
     # the hash is less than one neighbour: all that share a value prefer the same of two equal shards
     counts = members.groupBy("value", "shard").agg((F.count("row") + _draw("value", "shard") / 8).alias("n"))
-    votes = counts.groupBy("value").agg(F.collect_list(F.struct("n", F.col("shard").alias("to"))).alias("votes"))  # a shard each
+    votes = counts.groupBy("value").agg(F.collect_list(F.struct("n", F.col("shard").alias("to"))).alias("votes")).checkpoint()  # a shard each
     found = members.join(votes, "value").groupBy("row", "key", "shard")
     all_votes = found.agg(F.collect_list("value").alias("values"), F.flatten(F.collect_list("votes")).alias("votes"))
     allowed = F.filter("votes", lambda v: v["to"].isin(open_shards) | (v["to"] == F.col("shard")))
