@@ -66,8 +66,8 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     ).select(*DIM_DATE_COLUMNS)
 
 
-def fact_orders(orders_latest: DataFrame) -> DataFrame:
-    """One row per current order with date keys and date-based delivery metrics.
+def fact_orders(orders_latest: DataFrame, *kept: str) -> DataFrame:
+    """One row per current order with date keys and date-based delivery metrics, then the columns ``kept``.
 
     Metrics compare calendar dates, never times of day: a delivery at 18:00 on
     the estimated day is on time. ``delivery_delay_days`` is estimated minus
@@ -90,6 +90,7 @@ def fact_orders(orders_latest: DataFrame) -> DataFrame:
         day_diff(delivered, purchased).alias("delivery_days"),
         day_diff(estimated, delivered).alias("delivery_delay_days"),
         on_time.alias("is_delivered_on_time"),
+        *kept,
     )
 
 

@@ -77,17 +77,8 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
-    """Rows outside declared inclusive bounds, per instance.
-
-    The non-negativity checks on the two aggregate marts' measures are part of
-    the full suite (see :func:`quality_report`) but not of this listing, which
-    covers the products' sizes, facts, order mart, rates, months and calendar.
-    """
-
-    def listed(c: Check) -> bool:
-        return not (c.model in ("agg_sales_daily", "agg_seller_monthly") and c.high is None)
-
-    checks = _suite("accepted_range", listed)
+    """Rows outside declared inclusive bounds, for each declared range; NULLs pass."""
+    checks = _suite("accepted_range")
     models = _models_for(spark, root, checks)
     return quality.evaluate_checks(checks, models).select("model", "column_name", "failures")
 

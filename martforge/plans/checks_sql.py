@@ -44,6 +44,10 @@ CHECK_NOT_NULL_SQL = with_models(
 )
 
 _SIZES = ("product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+_MEASURES = (
+    "orders_cnt", "items_cnt", "items_price_sum", "freight_sum", "gmv_sum",
+    "avg_order_value", "avg_item_value", "delivered_orders_cnt", "on_time_orders_cnt",
+)
 _RANGES = (
     [(m, c, 0, None) for m in ("stg_products", "int_products_latest", "dim_products") for c in _SIZES]
     + [("fact_orders", "delivery_days", 0, None)]
@@ -52,6 +56,8 @@ _RANGES = (
     + [("agg_orders", c, 0, None) for c in ("delivery_days", "order_items_qty", "order_freight", "order_gmv")]
     + [("agg_sales_daily", "on_time_rate", 0, 1), ("agg_seller_monthly", "month", 1, 12),
        ("agg_seller_monthly", "on_time_rate", 0, 1)]
+    + [(m, c, 0, None) for m in ("agg_sales_daily", "agg_seller_monthly") for c in _MEASURES]
+    + [("agg_sales_daily", "orders_in_fact_cnt", 0, None)]
     + [("dim_date", "quarter", 1, 4), ("dim_date", "month", 1, 12), ("dim_date", "day_of_week", 1, 7)]
 )
 

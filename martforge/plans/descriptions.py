@@ -1,10 +1,20 @@
-"""Texts stored in the catalog with every built table: one for the table, one for each column."""
+"""Texts stored with every built model: one for the model, one for each column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-TABLES = {
+MODELS = {
+    "stg_customers": "Cleaned customer rows of every batch.",
+    "stg_sellers": "Cleaned seller rows of every batch.",
+    "stg_products": "Cleaned product rows of every batch.",
+    "stg_orders": "Order rows of every batch with parsed timestamps.",
+    "stg_order_items": "Order lines of every batch.",
+    "int_customers_latest": "The newest row of each customer_id.",
+    "int_sellers_latest": "The newest row of each seller.",
+    "int_products_latest": "The newest row of each product.",
+    "int_orders_latest": "The newest row of each order.",
+    "int_order_items_latest": "The newest row of each order line.",
     "dim_customers": "Current customers, one row per customer_id, keyed by a hash of the id.",
     "dim_sellers": "Current sellers, one row per seller_id, keyed by a hash of the id.",
     "dim_products": "Current products, one row per product_id, keyed by a hash of the id.",
@@ -64,6 +74,12 @@ COLUMNS = {
     "year_start_date": "First day of the year.",
     # orders
     "order_id": "Order identifier.",
+    "order_purchase_ts": "Time of purchase.",
+    "order_approved_ts": "Time of payment approval.",
+    "order_delivered_carrier_ts": "Time at which the carrier took the order.",
+    "order_delivered_customer_ts": "Time of delivery to the customer.",
+    "order_estimated_delivery_ts": "Promised delivery time.",
+    "order_purchase_dt": "Day of purchase.",
     "order_purchase_date_key": "Purchase day as a yyyymmdd number.",
     "order_approved_date_key": "Day of payment approval as a yyyymmdd number.",
     "order_delivered_customer_date_key": "Day of delivery to the customer as a yyyymmdd number.",
@@ -75,6 +91,10 @@ COLUMNS = {
     "is_delivered_on_time": "Whether the order arrived on the promised day or before.",
     # order lines
     "order_item_id": "Number of the line within its order.",
+    "shipping_limit_ts": "Last time for the seller to ship.",
+    "shipping_limit_dt": "Last day for the seller to ship.",
+    "price": "Price of the line.",
+    "freight_value": "Freight of the line.",
     "shipping_limit_date_key": "Last day for the seller to ship, as a yyyymmdd number.",
     "item_qty": "Units on the line; always 1.",
     "item_price": "Price of the line.",
@@ -104,5 +124,5 @@ COLUMNS = {
 
 
 def column_texts(table: DataFrame) -> dict[str, str]:
-    """The text of each column of a built table."""
+    """The text of each column of a built model."""
     return {c: COLUMNS[c] for c in table.columns}

@@ -294,7 +294,7 @@ CLUSTER_BY = {
 def write_table(store: Warehouse, rows: DataFrame, name: str) -> DataFrame:
     """Write a table model in full, with the texts that describe it and its columns."""
     texts = descriptions.column_texts(rows)
-    return store.overwrite(rows, name, descriptions.TABLES[name], texts, cluster_by=CLUSTER_BY.get(name, ()))
+    return store.overwrite(rows, name, descriptions.MODELS[name], texts, cluster_by=CLUSTER_BY.get(name, ()))
 
 
 def materialize(models: Models, store: Warehouse, names=TABLE_MODELS) -> dict[str, DataFrame]:

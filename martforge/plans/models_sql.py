@@ -165,28 +165,21 @@ MODEL_BODIES: dict[str, str] = {
                orders_in_fact_cnt
         from i left join o on i.order_purchase_date_key = o.order_purchase_date_key""",
     "agg_seller_monthly": """
-        with l as (
-            select *, order_purchase_date_key // 100 as year_month from fact_order_items),
-        m as (
-            select seller_key, year_month, count(distinct order_id) as orders_cnt,
-                   cast(sum(item_qty) as bigint) as items_cnt, sum(item_price) as p,
-                   sum(item_freight) as f, sum(item_gmv) as g
-            from l group by 1, 2),
-        so as (select distinct seller_key, year_month, order_id from l),
-        d as (
-            select so.seller_key, so.year_month,
-                   count(*) filter (where fo.is_delivered) as delivered_orders_cnt,
-                   count(*) filter (where fo.is_delivered_on_time) as on_time_orders_cnt
-            from so left join fact_orders fo on so.order_id = fo.order_id
-            group by 1, 2)
-        select m.year_month, m.year_month // 100 as year, m.year_month % 100 as month, m.seller_key,
-               orders_cnt, items_cnt, cast(p as double) as items_price_sum, cast(f as double) as freight_sum,
-               cast(g as double) as gmv_sum,
-               cast(g as double) / nullif(orders_cnt, 0) as avg_order_value,
-               cast(g as double) / nullif(items_cnt, 0) as avg_item_value,
-               delivered_orders_cnt, on_time_orders_cnt,
-               on_time_orders_cnt / nullif(delivered_orders_cnt, 0) as on_time_rate
-        from m left join d on m.seller_key = d.seller_key and m.year_month = d.year_month""",
+        with sold as (
+            select seller_key, order_purchase_date_key // 100 as ym, order_id, sum(item_qty) as qty,
+                   sum(item_price) as price, sum(item_freight) as freight, sum(item_gmv) as gmv
+            from fact_order_items group by all),
+        summed as (
+            select seller_key, ym, count(*) as orders, cast(sum(qty) as bigint) as items, sum(price) as price,
+                   sum(freight) as freight, cast(sum(gmv) as double) as gmv,
+                   count_if(is_delivered) as arrived, count_if(is_delivered_on_time) as in_time
+            from sold left join fact_orders using (order_id) group by all)
+        select ym as year_month, ym // 100 as year, ym % 100 as month, seller_key,
+               orders as orders_cnt, items as items_cnt, cast(price as double) as items_price_sum,
+               cast(freight as double) as freight_sum, gmv as gmv_sum, gmv / orders as avg_order_value,
+               gmv / items as avg_item_value, cast(arrived as bigint) as delivered_orders_cnt,
+               cast(in_time as bigint) as on_time_orders_cnt, in_time / nullif(arrived, 0) as on_time_rate
+        from summed""",
     "dim_date": DIM_DATE_BODY,
     "latest_payments": """
         select * from raw_order_payments
@@ -233,7 +226,7 @@ def with_models(final_select: str, *needed: str) -> str:
         if n not in order:
             order.append(n)
     ctes = ",\n".join(f"{n} as ({MODEL_BODIES[n]})" for n in order)
-    return f"with {ctes}\n{final_select}"
+    return f"with {ctes}\n{final_select.lstrip()}"
 
 
 STG_CUSTOMERS_SQL = with_models("select * from stg_customers", "stg_customers")

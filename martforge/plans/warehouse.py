@@ -4,8 +4,8 @@ Staging and current-state models are published as views (the current-state
 views are cached for the run, since their checks and the facts all read
 them). Dimensions, facts and the two full marts are overwritten; the daily
 mart is merged incrementally unless a full refresh is asked for. After each
-model its declared checks run; an error-level failure marks the model and
-everything downstream of it as skipped, while warnings block nothing.
+model its declared checks run. A model that fails an error-level check stays
+built, and everything that reads it is skipped; warnings block nothing.
 """
 
 from __future__ import annotations
@@ -73,13 +73,14 @@ def refresh_warehouse(
 
     ``now`` (``yyyy-MM-dd HH:mm:ss`` UTC) is the clock the freshness gate
     measures against, by default the current time. If any refreshed source is
-    error-stale nothing is built, unless ``gated`` is False. ``full_refresh`` rebuilds the daily mart
+    error-stale or missing nothing is built, unless ``gated`` is False. ``full_refresh`` rebuilds the daily mart
     from scratch instead of merging the lookback window. ``calendar`` gives the first and
     last day of the date dimension; orders outside it fail the date checks.
     """
     spark = store.spark
     use_utc(spark)
-    freshness_tables = {t: raw[t] for t in FRESHNESS_TABLES if t in raw}
+    missing = spark.createDataFrame([], "ingestion_ts timestamp")
+    freshness_tables = {t: raw.get(t, missing) for t in FRESHNESS_TABLES}
     at = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     freshness = source_freshness_of(freshness_tables, at)
     stale = [r["table_name"] for r in freshness.where("status = 'error'").collect()] if gated else []
@@ -91,12 +92,13 @@ def refresh_warehouse(
     models = Models(spark, raw, calendar)
     suite = quality.declared_suite()
     status: dict[str, str] = {}
+    failing: set[str] = set()  # built, but not to be read
     counts: dict[str, int | None] = {}
     results: list[DataFrame] = []
     cached: list[DataFrame] = []
 
     def run(name: str) -> tuple[str, int | None, DataFrame | None, DataFrame | None]:
-        if any(status.get(up) != "built" for up in UPSTREAM[name]):
+        if any(status.get(up) != "built" or up in failing for up in UPSTREAM[name]):
             return "skipped", None, None, None
         built = _build(store, models, name, full_refresh)
         held = None
@@ -113,7 +115,8 @@ def refresh_warehouse(
                 if r["status"] == "warn":
                     log.warning("check %s: %d failures", r["check_name"], r["failures"])
             if any(r["status"] == "error" for r in rows):
-                return "skipped", None, checked, held
+                log.error("%s fails its own checks; models that read it are skipped", name)
+                failing.add(name)
         return "built", built.count(), checked, held
 
     # models of one level read only earlier levels (checks included), so they build concurrently
@@ -158,12 +161,18 @@ def _names(checks: list[quality.Check]) -> set[str]:
     return {c.model for c in checks} | {c.parent for c in checks if c.parent}
 
 
+def publish_model_view(store: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """Publish a staging or current-state model with the texts that describe it and its columns."""
+    return store.publish_view(rows, name, descriptions.MODELS[name], descriptions.column_texts(rows))
+
+
 def _build(store: Warehouse, models: Models, name: str, full_refresh: bool) -> DataFrame:
     if name in VIEWS:
-        return store.publish_view(models.get(name), name)
+        publish_model_view(store, models.get(name), name)
+        return models.get(name)
     if name == "agg_sales_daily":
         daily = refresh_sales_daily(store, models.fact_orders, models.fact_order_items, full=full_refresh)
-        store.describe(name, descriptions.TABLES[name], descriptions.column_texts(daily))
+        store.describe(name, descriptions.MODELS[name], descriptions.column_texts(daily))
         return daily
     return write_table(store, models.get(name), name)
 

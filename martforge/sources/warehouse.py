@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+VIEW_TEXT = "view_comment"
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -97,11 +100,34 @@ class Warehouse:
         return f"{self.location}/raw/{name}"
 
     # ------------------------------------------------------------ views
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Publish a model as a temporary view (nothing is stored)."""
-        df.createOrReplaceTempView(self.view_name(name))
+    def publish_view(
+        self, df: DataFrame, name: str, description: str | None = None, column_descriptions: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Publish a model as a temporary view: its rows aren't stored, its descriptions are.
+
+        Spark keeps no text for a temporary view itself, only for columns. So the view's own
+        text is kept with each column, beside the column's comment.
+        """
+        texts = column_descriptions or {}
+        described = [
+            F.col(f"`{c}`").alias(c, metadata={k: t for k, t in (("comment", texts.get(c)), (VIEW_TEXT, description)) if t})
+            for c in df.columns
+        ]
+        df.select(*described).createOrReplaceTempView(self.view_name(name))
         return self.spark.table(self.view_name(name))
 
+    def read(self, name: str) -> DataFrame:
+        """A stored table or published view."""
+        return self.table(name) if self.exists(name) else self.spark.table(self.view_name(name))
+
+    def texts(self, name: str) -> tuple[str | None, dict[str, str]]:
+        """The stored description of a table or view, and those of its columns."""
+        fields = self.read(name).schema.fields
+        columns = {f.name: f.metadata["comment"] for f in fields if "comment" in f.metadata}
+        if self.exists(name):
+            return self.spark.catalog.getTable(f"{self.database}.{name}").description, columns
+        return next((f.metadata[VIEW_TEXT] for f in fields if VIEW_TEXT in f.metadata), None), columns
+
     # ------------------------------------------------------------ mart tables
     def overwrite(
         self,

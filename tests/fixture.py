@@ -76,7 +76,18 @@ def raw_tables(spark: SparkSession) -> dict[str, DataFrame]:
         "product_photos_qty long, product_weight_g long, product_length_cm long, product_height_cm long, "
         "product_width_cm long, load_date string",
     ).withColumn("load_date", F.col("load_date").cast("date"))
+    payments = spark.createDataFrame(
+        [("o1", 1, "credit_card", 1, "275.00", BATCH_1)],
+        "order_id string, payment_sequential long, payment_type string, payment_installments long, payment_value string, "
+        "load_date string",
+    ).withColumns({"payment_value": F.col("payment_value").cast("decimal(18,2)"), "load_date": F.col("load_date").cast("date")})
+    reviews = spark.createDataFrame(
+        [("r1", "o1", 5, None, None, "2018-02-06 00:00:00", None, BATCH_1)],
+        "review_id string, order_id string, review_score long, review_comment_title string, review_comment_message string, "
+        "review_creation_date string, review_answer_timestamp string, load_date string",
+    ).withColumn("load_date", F.col("load_date").cast("date"))
     files = {
+        "raw_order_payments": (payments, "order_payments.csv"), "raw_order_reviews": (reviews, "order_reviews.csv"),
         "raw_orders": (orders, "orders.csv"), "raw_order_items": (items, "order_items.csv"),
         "raw_customers": (customers, "customers.csv"), "raw_sellers": (sellers, "sellers.csv"),
         "raw_products": (products, "products.csv"),

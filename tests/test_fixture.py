@@ -129,6 +129,13 @@ def test_build_gates_on_freshness_and_checks(spark, raw):
     assert "relationships__int_order_items_latest__order_id__int_orders_latest" in warned
 
 
+def test_missing_source_stops_the_build(spark, raw):
+    some = {n: df for n, df in raw.items() if n != "raw_order_reviews"}
+    stopped = warehouse.refresh_warehouse(new_warehouse(spark), some, now="2018-10-02 12:00:00")
+    assert {r["status"] for r in stopped.summary.collect()} == {"skipped"}
+    assert [r["table_name"] for r in stopped.freshness.where("status = 'error'").collect()] == ["raw_order_reviews"]
+
+
 def test_error_check_skips_dependents(spark, raw):
     store = new_warehouse(spark)
     broken = dict(raw)
@@ -137,9 +144,11 @@ def test_error_check_skips_dependents(spark, raw):
         "order_status", F.when(F.col("order_id") == "o3", F.lit("lost")).otherwise(F.col("order_status"))
     )
     out = warehouse.refresh_warehouse(store, broken, now="2018-10-02 12:00:00")
-    status = {r["model"]: r["status"] for r in out.summary.collect()}
-    assert status["stg_orders"] == "skipped"
+    rows = out.summary.collect()
+    status, counts = {r["model"]: r["status"] for r in rows}, {r["model"]: r["row_count"] for r in rows}
+    assert status["stg_orders"] == "built" and counts["stg_orders"] == 6
     assert status["fact_orders"] == "skipped" and status["agg_sales_daily"] == "skipped"
+    assert counts["fact_orders"] is None
     assert status["dim_customers"] == "built" and status["dim_date"] == "built"
 
 
