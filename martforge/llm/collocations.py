@@ -97,9 +97,9 @@ def parse_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     return found.groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
 
 
-def frequent_bits(counts: DataFrame) -> np.ndarray:
-    """Bitmap of the hashes of (lang, phrase); its size is fixed."""
-    spot = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS))
+def frequent_bits(counts: DataFrame, value: Column) -> np.ndarray:
+    """Bitmap of the 64-bit hashes ``value``; its size is fixed."""
+    spot = F.pmod(value, F.lit(FILTER_BITS))
     words = (
         counts.groupBy(F.floor(spot / 64).cast("int").alias("at"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))).alias("bits"))
@@ -110,90 +110,121 @@ def frequent_bits(counts: DataFrame) -> np.ndarray:
     return bits
 
 
-def _is_frequent(bits: np.ndarray, lang: str, phrases: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
-    spots = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases)).view(np.int64) % FILTER_BITS
+def _is_frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    spots = hashes % FILTER_BITS
     return bits[spots >> 6] >> (spots & 63) & 1 == 1
 
 
-def count_in_chunks(chunks: list[bytes], times: np.ndarray, lang: str, sizes: range, bits: list[np.ndarray]):
-    """(phrases, their words, counts) for the phrases of ``sizes`` words that start in the chunks' own part.
-
-    ``bits`` tells the frequent words and pairs; phrases that hold another word or pair are left out.
-    """
-    split = [c.split(b" ") for c in chunks]
-    lengths = np.array([len(s) for s in split])
-    numbers: dict[bytes, int] = {BREAK: 0}
-    tokens = np.fromiter((numbers.setdefault(t, len(numbers)) for s in split for t in s), np.int64, lengths.sum())
-    words = list(numbers)
-    weights = np.repeat(times, lengths)
-    ends = np.cumsum(lengths)
-    own = np.ones(len(tokens), bool)
-    own[(ends[:, None] - np.arange(1, OVERLAP + 1)).ravel()] = False
-
-    def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places of first occurrence, the number of each code, and the sum of counts."""
-        _, first, number = np.unique(codes, return_index=True, return_inverse=True)
-        sums = np.zeros(len(first), np.int64)
-        np.add.at(sums, number, counts)
-        return first, number, sums
-
-    if sizes.start == 1:
-        at = np.flatnonzero(own & (tokens > 0))
-        first, _, sums = summed(tokens[at], weights[at])
-        yield [words[t] for t in tokens[at[first]]], 1, sums
-        return
-    known = _is_frequent(bits[0], lang, words)
-    known[0] = False
-    stays = known[tokens]
-    pairs = np.flatnonzero(stays[:-1] & stays[1:])
-    first, number, sums = summed(tokens[pairs] * len(words) + tokens[pairs + 1], np.where(own[pairs], weights[pairs], 0))
-    texts = [words[tokens[i]] + b" " + words[tokens[i + 1]] for i in pairs[first]]
-    if sizes.start == 2:
-        yield texts, 2, sums
-        return
-    code = np.full(len(tokens), -1, np.int64)  # number of the frequent pair that starts here
-    frequent = _is_frequent(bits[1], lang, texts)[number]
-    code[pairs[frequent]] = number[frequent]
-    at, codes = np.flatnonzero(code >= 0), code[code >= 0]
-    for size in sizes:
-        follows = np.append(code, np.full(size, -1))[at + size - 2]
-        at, codes = at[follows >= 0], codes[follows >= 0]
-        if not len(at):
-            return
-        first, codes, sums = summed(codes * (len(texts) + 1) + follows[follows >= 0], np.where(own[at], weights[at], 0))
-        yield [b" ".join(words[t] for t in tokens[i : i + size]) for i in at[first]], size, sums
-
-
-def count_phrases(parse: DataFrame, sizes: range, bits: list[np.ndarray]) -> DataFrame:
-    """(lang, phrase, size, f) of the phrases of ``sizes`` words in the whole corpus."""
-    shared = parse.sparkSession.sparkContext.broadcast(bits)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, chunks = (np.array(batch.column(i).to_pylist(), object) for i in (0, 1))
-            times = batch.column(2).to_numpy()
-            for lang in sorted(set(langs)):
-                of = langs == lang
-                for phrases, size, sums in count_in_chunks(chunks[of].tolist(), times[of], lang, sizes, shared.value):
-                    kept = np.flatnonzero(sums)  # without those that start in an overlap only
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([lang] * len(kept), pa.string()),
-                        "phrase": pa.array([phrases[i] for i in kept], pa.binary()).cast(pa.string()),
-                        "size": pa.array([size] * len(kept), pa.int32()), "f": pa.array(sums[kept]),
-                    })
-
-    return parse.mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct code comes first, the number of each code, and the sums of the distinct codes' counts."""
+    _, first, number = np.unique(codes, return_index=True, return_inverse=True)
+    sums = np.zeros(len(first), np.int64)
+    np.add.at(sums, number, counts)
+    return first, number, sums
+
+
+class Stretch:
+    """Chunks of one language in a row. Phrases count where they start, if that is in a chunk's own part."""
+
+    def __init__(self, chunks: list[bytes], times: np.ndarray, lang: str):
+        split = [c.split(b" ") for c in chunks]
+        lengths = np.array([len(s) for s in split])
+        numbers: dict[bytes, int] = {BREAK: 0}
+        self.tokens = np.fromiter((numbers.setdefault(t, len(numbers)) for s in split for t in s), np.int64, lengths.sum())
+        self.words, self.lang = list(numbers), lang
+        self.weights = np.repeat(times, lengths)
+        self.weights[(np.cumsum(lengths)[:, None] - np.arange(1, OVERLAP + 1)).ravel()] = 0
+
+    def count_words(self) -> tuple[list[bytes], np.ndarray]:
+        at = np.flatnonzero(self.tokens)
+        first, _, sums = _summed(self.tokens[at], self.weights[at])
+        return [self.words[t] for t in self.tokens[at[first]]], sums
+
+    def pairs(self, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs of frequent words start, and the hashes of the pairs."""
+        seed = xxhash.xxh64_intdigest(self.lang.encode(), SEED)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
+        known = _is_frequent(word_bits, hashes.view(np.int64))
+        known[0] = False
+        stays = known[self.tokens]
+        at = np.flatnonzero(stays[:-1] & stays[1:])
+        mixed = hashes[self.tokens[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.tokens[at + 1]]
+        return at, (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+
+    def count_phrases(self, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[list[bytes], int, np.ndarray]]:
+        """(phrases, their length, counts) for the phrases of two words and more in which all pairs are frequent."""
+        at, hashes = self.pairs(word_bits)
+        frequent = _is_frequent(pair_bits, hashes)
+        at = at[frequent]
+        first, codes, sums = _summed(self.tokens[at] * len(self.words) + self.tokens[at + 1], self.weights[at])
+        pair = np.full(len(self.tokens) + LONGEST, -1, np.int64)  # number of the pair that starts here
+        pair[at] = codes
+        kinds = len(first)
+        for size in range(2, LONGEST + 1):
+            yield [b" ".join([self.words[t] for t in self.tokens[i : i + size]]) for i in at[first]], size, sums
+            follows = pair[at + size - 1]
+            at, codes, follows = at[follows >= 0], codes[follows >= 0], follows[follows >= 0]
+            first, codes, sums = _summed(codes * kinds + follows, self.weights[at])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretch]:
+    """The chunks of a task, by language, some megabytes at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def opened() -> Iterator[Stretch]:
+        langs, chunks = (np.array([v for b in held for v in b.column(i).to_pylist()], object) for i in (0, 1))
+        times = np.concatenate([b.column(2).to_numpy() for b in held])
+        for lang in sorted(set(langs)):
+            yield Stretch(chunks[langs == lang].tolist(), times[langs == lang], lang)
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= _FLUSH_BYTES:
+            yield from opened()
+            held = []
+    if sum(b.num_rows for b in held):
+        yield from opened()
+
+
+def _counted(phrases: list[bytes], size: int, sums: np.ndarray, lang: str) -> pa.RecordBatch:
+    kept = np.flatnonzero(sums)  # without those that start in an overlap only
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(kept), pa.string()),
+        "phrase": pa.array([phrases[i] for i in kept], pa.binary()).cast(pa.string()),
+        "size": pa.array([size] * len(kept), pa.int32()), "f": pa.array(sums[kept]),
+    })
 
 
 def frequent_phrases(parse: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to five words that occur ``least`` times, and (lang, n) with the number of words."""
-    words = stored(count_phrases(parse, range(1, 2), []), "words")
-    often = F.col("f") >= least
-    bits = [frequent_bits(words.where(often))]
-    pairs = stored(count_phrases(parse, range(2, 3), bits).where(often), "pairs")
-    longer = stored(count_phrases(parse, range(3, LONGEST + 1), [*bits, frequent_bits(pairs)]).where(often), "longer")
-    return words.where(often).union(pairs).union(longer), words.groupBy("lang").agg(F.sum("f").alias("n"))
+    often, share = F.col("f") >= least, parse.sparkSession.sparkContext.broadcast
+    summed = lambda found: found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            found, sums = stretch.count_words()
+            yield _counted(found, 1, sums, stretch.lang)
+
+    single = stored(summed(parse.mapInArrow(words, COUNTS)), "words")
+    word_bits = share(frequent_bits(single.where(often), F.xxhash64("lang", "phrase")))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            at, hashes = stretch.pairs(word_bits.value)
+            first, _, sums = _summed(hashes, stretch.weights[at])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(sums)], ["pair", "f"])
+
+    # by hash alone, which counts too much at worst; the phrases themselves are counted below
+    hashed = parse.mapInArrow(pairs, "pair long, f long").groupBy("pair").agg(F.sum("f").alias("f"))
+    pair_bits = share(frequent_bits(hashed.where(often), F.col("pair")))
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            for found, size, sums in stretch.count_phrases(word_bits.value, pair_bits.value):
+                yield _counted(found, size, sums, stretch.lang)
+
+    several = stored(summed(parse.mapInArrow(longer, COUNTS)).where(often), "phrases")
+    return single.where(often).union(several), single.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _part(words: Column, start: Column | int, size: Column | int) -> Column:
