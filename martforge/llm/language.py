@@ -53,6 +53,8 @@ class ByteNetwork:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:
         """Language and its probability for each UTF-8 text; unknown for texts without a letter."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         judged = [i for i, t in enumerate(texts) if t and has_letter(t)]
         totals = np.zeros((len(texts), len(self.languages)))
         held: list[tuple[int, np.ndarray]] = []
@@ -94,13 +96,14 @@ def cut_windows(text: bytes) -> np.ndarray:
 
 
 def train(texts: list[bytes], labels: list[str], rounds: int = 6, rate: float = 0.01, seed: int = 0) -> ByteNetwork:
-    """Fits the network to labelled texts of up to a window each, by Adam on the cross entropy."""
+    """Fits the network to labelled texts of up to a window each, by Adam on the cross entropy.
+
+    Without any texts it knows no language, and calls every text unknown.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    if not languages:
-        raise ValueError("no labelled texts to learn from")
-    x = np.concatenate([cut_windows(t[:WINDOW] or b"\0") for t in texts])
-    y = np.eye(len(languages), dtype=np.float32)[[languages.index(label) for label in labels]]
+    x = np.concatenate([np.zeros((0, WINDOW), np.uint8), *(cut_windows(t[:WINDOW] or b"\0") for t in texts)])
+    y = np.eye(len(languages), dtype=np.float32)[np.array([languages.index(label) for label in labels], int)]
     n_filters = FILTERS * len(WIDTHS)
     shape = np.concatenate(
         [np.repeat(np.arange(max(WIDTHS)) < w, VECTOR)[:, None] * np.ones(FILTERS) for w in WIDTHS], axis=1
@@ -151,13 +154,14 @@ def train_on(labelled: DataFrame, key: str, text: str, language: str, per_langua
     """Trains on a sample of rows with a text and a language.
 
     The sample holds about ``per_language`` rows of each language (all, if there are
-    fewer), chosen by a hash of the key, and a few windows of each text.
+    fewer), chosen by a hash of the key, and a few windows of each text. Without labelled
+    texts the network knows no language.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     rows = rows.where("language is not null and text rlike '\\\\p{L}'")
     sizes = rows.groupBy("language").count().collect()  # one row per language
     if not sizes:
-        raise ValueError("no labelled texts to learn from")
+        return train([], [])
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*(F.lit(v) for r in sizes for v in (r["language"], per_language / r["count"]))), F.col("language"))
     span = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1

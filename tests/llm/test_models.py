@@ -3,7 +3,6 @@
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from martforge.llm import jobs, resampling, url_filter
@@ -26,8 +25,8 @@ def test_language_of_odd_rows(spark):
     found = [tuple(r[0]) for r in odd.select(predict_language(F.col("text"), network)).collect()]
     assert [f[0] for f in found[:4]] == ["und", "und", "und", "x"] and found[4][0] in ("x", "y")
     assert all(0 <= f[1] <= 1 for f in found)
-    with pytest.raises(ValueError, match="no labelled texts"):
-        train_on(docs.limit(0), "id", "text", "lang")
+    nothing_learned = train_on(docs.where("lang is null"), "id", "text", "lang")
+    assert {tuple(r[0]) for r in odd.select(predict_language(F.col("text"), nothing_learned)).collect()} == {("und", 0.0)}
 
 
 def test_kth_largest_equals_sorting(spark):

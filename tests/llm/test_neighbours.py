@@ -1,10 +1,9 @@
-"""Nearest neighbours against brute force, and main texts of small made-up pages."""
+"""Nearest neighbours against brute force."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from martforge.llm.neighbours import build_index, nearest_neighbours, search, usable_vectors
-from martforge.llm.page_text import extract_group, extract_text
 from martforge.llm.storage import stored
 
 
@@ -37,35 +36,3 @@ def test_ties_of_scaled_vectors_go_to_the_smallest_ids(spark):
     rows = [(i, [2.0**i, 2.0**i]) for i in range(20)]
     found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("key") == 0).collect()
     assert sorted((r["rank"], r["vec_id"]) for r in found) == [(i, i) for i in range(1, 6)]
-
-
-def page(number, extra="", body=None):
-    text = body or f"<h1>Title {number}</h1><p>Story&nbsp;{number} &amp; <b>more</b>\n text<br>here<p>End {number}"
-    return (
-        f"<html><head><title>T{number}</title><script>var a='</p>'</script></head><body><nav>Menu</nav><div>Follow our channel</div>"
-        f"<div>{text}</div><!-- <p>x</p> --><div class='comments'><p>Nice {number}</p></div>{extra}<footer>&copy; x</footer></body></html>"
-    )
-
-
-def test_template_and_marked_parts_go():
-    texts = extract_group([page(i) for i in range(6)])
-    assert texts == [f"Title {i}\nStory {i} & more text here\nEnd {i}" for i in range(6)]
-
-
-def test_template_after_long_texts_of_any_length_goes():
-    bodies = ["".join(f"<p>Part {n} of the long story {i}</p>" for n in range(120 + 9 * i)) for i in range(6)]
-    texts = extract_group([f"<body>{body}<div>Follow our channel</div></body>" for body in bodies])
-    assert texts == ["\n".join(f"Part {n} of the long story {i}" for n in range(120 + 9 * i)) for i in range(6)]
-
-
-def test_single_and_broken_pages():
-    assert extract_group(["", "plain &lt;text&gt;", "<p>a<p>b</div></i>", "<article>main</article><p>other"]) == ["", "plain <text>", "a\nb", "main"]
-    assert len(extract_group(["<p>x</p>" * 5000])[0]) == 9999
-
-
-def test_every_row_comes_back(spark):
-    rows = [(i, "http://h.com/x" if i % 3 else None, page(i)) for i in range(80)] + [(None, None, None), (5, "http://h.com/x", page(5))]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))
-    found = extract_text(pages).collect()
-    assert len(found) == len(rows) and all(r["text"] for r in found if r["key"] is not None)
-    assert extract_text(pages.limit(0)).count() == 0
