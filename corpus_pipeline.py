@@ -23,8 +23,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents in some language: texts without letters are meant to go.
 
     Mixtures of languages stay, unless the network is almost evenly undecided between all it knows.
+    If no document tells its language, there is nothing to judge by and all stay.
     """
     network = jobs.language_network(spark, sf_dir)
+    if not network.languages:
+        return docs
     return docs.where(language.predict_language(F.col("text"), network)["score"] >= jobs.LEAST_LANGUAGE_SCORE)
 
 
