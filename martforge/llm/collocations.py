@@ -7,10 +7,10 @@ distinct chunk once, with its number of occurrences. Every phrase of up to five
 whole in the chunk in which it starts before the closing overlap, and counts there only,
 times the occurrences of the chunk.
 
-A phrase is frequent only if all phrases in it are. Counting goes from words to pairs to
-longer phrases, and tasks skip what holds an infrequent part. They look that up in a bitmap
-of ``FILTER_BITS`` bits whatever the size of the corpus: a full bitmap lets more through to
-be counted, and changes no result.
+A phrase is frequent only if all phrases in it are. Words are counted by their hashes first,
+then pairs of frequent words, and at last, letter by letter, the phrases without an infrequent
+part. Tasks look frequent parts up in a bitmap of ``FILTER_BITS`` bits whatever the size of the
+corpus. Hashes that meet, or a full bitmap, let more through to be counted, and change no result.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ from martforge.llm.storage import stored
 
 LONGEST = 5  # words in a phrase
 OVERLAP = LONGEST - 1
-CHUNK_WORDS = 64  # between two triggers on average
+CHUNK_WORDS = 96  # between two triggers on average
 LONGEST_CHUNK = 4096  # words after which a chunk ends without a trigger
 FILTER_BITS = 1 << 26
-SEED = 42  # of Spark's own hash function, which fills the bitmap
+SEED = 42
 BREAK = b"\n"
 _FLUSH_BYTES = 1 << 24
 
@@ -132,27 +132,32 @@ class Stretch:
         numbers: dict[bytes, int] = {BREAK: 0}
         self.tokens = np.fromiter((numbers.setdefault(t, len(numbers)) for s in split for t in s), np.int64, lengths.sum())
         self.words, self.lang = list(numbers), lang
+        seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
         self.weights = np.repeat(times, lengths)
         self.weights[(np.cumsum(lengths)[:, None] - np.arange(1, OVERLAP + 1)).ravel()] = 0
 
-    def count_words(self) -> tuple[list[bytes], np.ndarray]:
-        at = np.flatnonzero(self.tokens)
-        first, _, sums = _summed(self.tokens[at], self.weights[at])
-        return [self.words[t] for t in self.tokens[at[first]]], sums
+    def count_words(self) -> np.ndarray:
+        """How often each of ``words`` occurs; the first of them is no word."""
+        sums = np.zeros(len(self.words), np.int64)
+        np.add.at(sums, self.tokens, self.weights)
+        sums[0] = 0
+        return sums
+
+    def known(self, word_bits: np.ndarray) -> np.ndarray:
+        """Which of ``words`` are frequent."""
+        return _is_frequent(word_bits, self.hashes.view(np.int64)) & (np.arange(len(self.words)) > 0)
 
     def pairs(self, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where pairs of frequent words start, and the hashes of the pairs."""
-        seed = xxhash.xxh64_intdigest(self.lang.encode(), SEED)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
-        known = _is_frequent(word_bits, hashes.view(np.int64))
-        known[0] = False
-        stays = known[self.tokens]
+        stays = self.known(word_bits)[self.tokens]
         at = np.flatnonzero(stays[:-1] & stays[1:])
-        mixed = hashes[self.tokens[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.tokens[at + 1]]
+        mixed = self.hashes[self.tokens[at]] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[self.tokens[at + 1]]
         return at, (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
     def count_phrases(self, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[list[bytes], int, np.ndarray]]:
-        """(phrases, their length, counts) for the phrases of two words and more in which all pairs are frequent."""
+        """(phrases, their length, counts) for the phrases in which all words and pairs are frequent."""
+        yield self.words, 1, np.where(self.known(word_bits), self.count_words(), 0)
         at, hashes = self.pairs(word_bits)
         frequent = _is_frequent(pair_bits, hashes)
         at = at[frequent]
@@ -198,15 +203,17 @@ def _counted(phrases: list[bytes], size: int, sums: np.ndarray, lang: str) -> pa
 def frequent_phrases(parse: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to five words that occur ``least`` times, and (lang, n) with the number of words."""
     often, share = F.col("f") >= least, parse.sparkSession.sparkContext.broadcast
-    summed = lambda found: found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in _stretches(batches):
-            found, sums = stretch.count_words()
-            yield _counted(found, 1, sums, stretch.lang)
+            sums = stretch.count_words()
+            kept = np.flatnonzero(sums)
+            columns = [pa.array([stretch.lang] * len(kept), pa.string()), pa.array(stretch.hashes.view(np.int64)[kept]), pa.array(sums[kept])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "f"])
 
-    single = stored(summed(parse.mapInArrow(words, COUNTS)), "words")
-    word_bits = share(frequent_bits(single.where(often), F.xxhash64("lang", "phrase")))
+    found = parse.mapInArrow(words, "lang string, word long, f long").groupBy("lang", "word").agg(F.sum("f").alias("f"))
+    single = stored(found, "words")
+    word_bits = share(frequent_bits(single.where(often), F.col("word")))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in _stretches(batches):
@@ -214,17 +221,16 @@ def frequent_phrases(parse: DataFrame, least: int) -> tuple[DataFrame, DataFrame
             first, _, sums = _summed(hashes, stretch.weights[at])
             yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(sums)], ["pair", "f"])
 
-    # by hash alone, which counts too much at worst; the phrases themselves are counted below
     hashed = parse.mapInArrow(pairs, "pair long, f long").groupBy("pair").agg(F.sum("f").alias("f"))
     pair_bits = share(frequent_bits(hashed.where(often), F.col("pair")))
 
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in _stretches(batches):
             for found, size, sums in stretch.count_phrases(word_bits.value, pair_bits.value):
                 yield _counted(found, size, sums, stretch.lang)
 
-    several = stored(summed(parse.mapInArrow(longer, COUNTS)).where(often), "phrases")
-    return single.where(often).union(several), single.groupBy("lang").agg(F.sum("f").alias("n"))
+    counted = parse.mapInArrow(phrases, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    return stored(counted.where(often), "phrases"), single.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _part(words: Column, start: Column | int, size: Column | int) -> Column:
