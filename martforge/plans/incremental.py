@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, safe_timestamp, shift_date_key, timestamp_to_date, year_month_of_key
@@ -62,7 +62,7 @@ def merge_order_updates(spark: SparkSession, root: str, target_through: str) ->
     store = new_warehouse(spark)
     raw_orders = read_raw_folder(spark, root, ["raw_orders"])["raw_orders"]
     target = Models(spark, {"raw_orders": as_of(raw_orders, target_through)}).int_orders_latest
-    store.overwrite(target, "int_orders_latest")
+    store.overwrite_keyed(target, "int_orders_latest", ["order_id"])
     later = raw_orders.where(F.col("load_date") > F.lit(target_through).cast("date"))
     updates = Models(spark, {"raw_orders": later}).int_orders_latest
     return store.merge(updates, "int_orders_latest", ["order_id"])
@@ -250,7 +250,7 @@ def fact_orders_incremental(spark: SparkSession, root: str, start_through: str)
     store = new_warehouse(spark)
     raw_orders = read_raw_folder(spark, root, ["raw_orders"])["raw_orders"]
     start = star.fact_orders(Models(spark, {"raw_orders": as_of(raw_orders, start_through)}).int_orders_latest)
-    store.overwrite(start, "fact_orders")
+    store.overwrite_keyed(start, "fact_orders", ["order_id"])
     _record_processed(store, "fact_orders", start_through)
     later = [d for d in batch_dates(raw_orders) if d > start_through]
     result = store.table("fact_orders")
@@ -272,17 +272,28 @@ def touched_months(models: Models, new_stg_orders: DataFrame, new_stg_items: Dat
     )
 
 
+def _month_part() -> Column:
+    """The part of the seller-monthly table that holds a month; those without a number share part 0."""
+    return F.coalesce(F.col("year_month"), F.lit(0)).cast("int")
+
+
+def store_seller_months(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """Write the seller-monthly mart in full, divided by purchase month."""
+    return store.overwrite_divided(rows, "agg_seller_monthly", _month_part())
+
+
 def rebuild_touched_months(store: Warehouse, models: Models, months: DataFrame) -> DataFrame:
     """Replace every stored seller-monthly row of the given months with a recomputation.
 
     Lines are filtered to the touched months before aggregating; the month list
-    is bounded by the calendar, so it is broadcast.
+    is bounded by the calendar, so it is broadcast. The table is divided by month
+    (:func:`store_seller_months`), and the files of other months stay as they are.
     """
+    numbers = [r[0] for r in months.select(_month_part()).distinct().collect()]
     months = F.broadcast(months.select(F.col("year_month").alias("touched")))
     lines = models.fact_order_items.join(months, year_month_of_key(DAY).eqNullSafe(F.col("touched")), "left_semi")
     fresh = marts.agg_seller_monthly(models.fact_orders, lines)
-    kept = store.table("agg_seller_monthly").join(months, F.col("year_month").eqNullSafe(F.col("touched")), "left_anti")
-    return store.overwrite(kept.unionByName(fresh), "agg_seller_monthly")
+    return store.replace_parts(fresh, "agg_seller_monthly", _month_part(), numbers)
 
 
 def seller_monthly_incremental(spark: SparkSession, root: str, start_through: str) -> DataFrame:
@@ -292,7 +303,7 @@ def seller_monthly_incremental(spark: SparkSession, root: str, start_through: st
     store = new_warehouse(spark)
     raw = read_raw_folder(spark, root, MODELLED_TABLES)
     start = Models(spark, {n: as_of(df, start_through) for n, df in raw.items()})
-    store.overwrite(start.agg_seller_monthly, "agg_seller_monthly")
+    store_seller_months(store, start.agg_seller_monthly)
     now = Models(spark, raw)
     after = F.col("load_date") > F.lit(start_through).cast("date")
     months = touched_months(now, now.stg_orders.where(after), now.stg_order_items.where(after))

@@ -11,6 +11,9 @@ points at it.
 * Marts are written to a fresh version folder and the table is then pointed at
   it. A rewrite never overwrites the files it reads, a failed write leaves the
   previous version in place, and an upsert can read its own target.
+* A large table that small updates reach can be divided into numbered parts, by
+  a hash of its key or by a column. An update then rewrites the parts it touches
+  and leaves the files of all others as they are.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 VIEW_TEXT = "view_comment"
+PART = "_part"  # the number of a row's part; readers don't see it
+BUCKETS = 16
 
 
 def _quote(text: str) -> str:
@@ -50,7 +55,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name)).drop(PART)
 
     # ------------------------------------------------------------- raw layer
     def ensure_raw_table(self, name: str, ddl: str, partition_column: str = "load_date") -> bool:
@@ -195,19 +200,78 @@ class Warehouse:
             self._delete(path)
         return len(stale)
 
+    # ------------------------------------------------------- divided tables
+    @staticmethod
+    def _bucket(keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+    def _is_divided(self, name: str) -> bool:
+        return PART in self.spark.table(self.qualified(name)).columns
+
+    def _write_divided(self, rows: DataFrame, name: str, part: Column) -> str:
+        """Write ``rows`` to a new version folder with a sub-folder for each part.
+
+        Spark gathers a part's rows in one task, or in several if there are many.
+        """
+        path = f"{self.location}/tables/{name}/v-{uuid.uuid4().hex}"
+        divided = rows.withColumn(PART, part)
+        divided.hint("rebalance", F.col(PART)).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        return path
+
+    def overwrite_divided(self, rows: DataFrame, name: str, part: Column) -> DataFrame:
+        """Create a table in parts that :meth:`replace_parts` can exchange; an existing table of that name is replaced.
+
+        ``part`` gives every row the whole number of its part.
+        """
+        path = self._write_divided(rows, name, part)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}, {PART} int) USING parquet PARTITIONED BY ({PART}) LOCATION {_quote(path)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        return self.table(name)
+
+    def overwrite_keyed(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Create a table divided by a hash of its key, for updates by :meth:`merge`."""
+        return self.overwrite_divided(rows, name, self._bucket(keys))
+
+    def replace_parts(self, rows: DataFrame, name: str, part: Column, parts: Sequence[int]) -> DataFrame:
+        """Exchange the given parts of a divided table for ``rows``; a part without new rows becomes empty.
+
+        All rows are written before the first part is exchanged, and the files of other parts aren't touched.
+        """
+        path, table = self._write_divided(rows, name, part), self.qualified(name)
+        written = self.spark.read.schema(self.spark.table(table).schema).parquet(path)
+        filled = {r[0] for r in written.select(PART).distinct().collect()}
+        if not filled <= set(parts):
+            raise ValueError(f"{name}: rows outside the parts to replace: {sorted(filled - set(parts))}")
+        for number in parts:
+            if number in filled:
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({PART} = {number})")
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = {number}) SET LOCATION {_quote(f'{path}/{PART}={number}')}")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PART} = {number})")
+        self.spark.sql(f"REFRESH TABLE {table}")
+        return self.table(name)
+
     def merge(self, updates: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keyed upsert: update rows replace target rows with the same key, new keys are inserted.
 
         Nothing is deleted. A missing target is created from the updates. The
         updates are staged once as a Parquet table, so they are not computed
         twice (once for the key anti-join, once for the union) and are read
-        back columnar.
+        back columnar. Of a table that :meth:`overwrite_keyed` wrote, only the
+        parts that hold an updated key are read and rewritten.
         """
         if not self.exists(name):
             return self.overwrite(updates, name)
         staged = self.overwrite(updates, f"_updates_{name}")
-        merged = merge_upsert(self.table(name), staged, keys)
-        out = self.overwrite(merged, name)
+        if self._is_divided(name):
+            part = self._bucket(keys)
+            touched = [r[0] for r in staged.select(part).distinct().collect()]  # no more than there are buckets
+            target = self.spark.table(self.qualified(name)).where(F.col(PART).isin(touched)).drop(PART)
+            out = self.replace_parts(merge_upsert(target, staged, keys), name, part, touched)
+        else:
+            out = self.overwrite(merge_upsert(self.table(name), staged, keys), name)
         self.prune_versions(f"_updates_{name}", keep=0)
         return out
 

@@ -173,7 +173,7 @@ def test_orders_without_a_day_compare_and_rebuild_like_others(spark, raw):
                                                          for n, df in undated.items()})
     assert incremental.compare_daily(now.agg_sales_daily, now.agg_sales_daily).isEmpty()
     store = new_warehouse(spark)
-    store.overwrite(before.agg_seller_monthly, "agg_seller_monthly")
+    incremental.store_seller_months(store, before.agg_seller_monthly)
     months = incremental.touched_months(now, now.stg_orders.where("order_id = 'o1'"), now.stg_order_items.limit(0))
     rebuilt = incremental.rebuild_touched_months(store, now, months)
     assert rows_of_spark(rebuilt) == rows_of_spark(now.agg_seller_monthly)
