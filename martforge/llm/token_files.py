@@ -5,7 +5,8 @@ one or more files per task. A file holds the ids of its documents one after the
 other, a table of where each document starts, and a minimal perfect hash from keys
 to that table (:mod:`martforge.llm.key_index`). The manifest, a small DataFrame
 with one row per file, names the files of the task attempts that Spark accepted;
-files left by lost or repeated attempts are never read.
+files left by lost or repeated attempts are never read. As files follow the order of
+keys, the manifest also tells which of them can hold a key (``find_documents``).
 
 Rows that share a key are kept, next to each other. Rows without a key come first
 and are reached by reading a file through, not by key. A null text counts as empty.
@@ -52,9 +53,12 @@ def shard_bytes(keys: list[int | None], payloads: list[bytes], id_bytes: int) ->
 
 
 class Shard:
-    """A file read back. ``get`` finds a document's ids by key without a search."""
+    """A file read back. ``get`` finds a document's ids by key without a search.
 
-    def __init__(self, data: bytes):
+    With a ``stream``, ``data`` need only hold what comes before the ids; these are then read where they are asked for.
+    """
+
+    def __init__(self, data: bytes, stream: pa.NativeFile | None = None):
         name, size, rows, self.missing, self.n_keys, groups = _HEAD.unpack_from(data)
         if name != _NAME:
             raise ValueError("not a token-id shard")
@@ -71,7 +75,14 @@ class Shard:
         self.seeds = take(np.int64, groups)
         self.rows = take(np.int64, 2 * self.n_keys).reshape(-1, 2)
         self.prints = take(np.uint32, self.n_keys)
-        self.ids = take("<u2" if size == 2 else "<u4", int(self.starts[-1]))
+        self.stream, self.kind, self.ids_at = stream, np.dtype("<u2" if size == 2 else "<u4"), at
+        self.ids = None if stream else take(self.kind, int(self.starts[-1]))
+
+    @classmethod
+    def open(cls, stream: pa.NativeFile) -> Shard:
+        """Reads the index of a file and leaves the ids in it."""
+        _, _, rows, missing, keys, groups = _HEAD.unpack(stream.read_at(_HEAD.size, 0))
+        return cls(stream.read_at(_HEAD.size + 8 * (2 * rows + 1 - missing + groups) + 20 * keys, 0), stream)
 
     def rows_of(self, keys: np.ndarray) -> np.ndarray:
         """First row and number of rows of each key; (0, 0) for keys that the file doesn't hold."""
@@ -82,7 +93,11 @@ class Shard:
         return np.where((self.prints[slots] == key_index.fingerprints(keys))[:, None], self.rows[slots], 0)
 
     def row(self, number: int) -> np.ndarray:
-        return self.ids[self.starts[number] : self.starts[number + 1]]
+        start, end = map(int, self.starts[number : number + 2])
+        if self.ids is not None:
+            return self.ids[start:end]
+        size = self.kind.itemsize
+        return np.frombuffer(self.stream.read_at((end - start) * size, self.ids_at + start * size), self.kind)
 
     def get(self, key: int) -> list[np.ndarray]:
         """Ids of every document with this key."""
@@ -151,6 +166,38 @@ def read_checksums(manifest: DataFrame) -> DataFrame:
     return _read(manifest, "key long, start long, n_tokens long, ids_crc32 long", lambda ids: zlib.crc32(ids.astype("<u4")))
 
 
+def find_documents(manifest: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
+    """(key, ids) of every stored document that has one of the given keys, copies included.
+
+    Only files that can hold a key are opened, and of these only the index and the ids asked for are read. Keys that no
+    document has, and null, find nothing.
+    """
+    # two numbers for each file; both ascend, as files follow the order of keys
+    ranges = manifest.where("last_key is not null").select("task", "part", "first_key", "last_key").orderBy("task", "part").toPandas()
+
+    @F.pandas_udf("array<struct<task int, part int>>")
+    def holders(wanted: pd.Series) -> pd.Series:
+        first = np.searchsorted(ranges["last_key"], wanted, side="left")
+        end = np.searchsorted(ranges["first_key"], wanted, side="right")
+        files = list(zip(ranges["task"].tolist(), ranges["part"].tolist(), strict=True))
+        return pd.Series([[{"task": t, "part": p} for t, p in files[a:b]] for a, b in zip(first, end, strict=True)])
+
+    def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for file, part in frame.groupby("file"):
+                system, path = open_location(file)
+                with system.open_input_file(path) as stream:
+                    shard = Shard.open(stream)
+                    for wanted in part["key"]:
+                        for ids in shard.get(wanted):
+                            yield pd.DataFrame({"key": [wanted], "ids": [ids.astype(np.int32)]})
+
+    distinct = keys.select(F.col(key).cast("long").alias("key")).where("key is not null").distinct()
+    asked = distinct.select("key", F.explode(holders("key")).alias("at")).select("key", "at.*")
+    placed = asked.join(manifest.select("task", "part", "file"), ["task", "part"]).select("file", "key")
+    return placed.repartition("file").sortWithinPartitions("file").mapInPandas(documents, "key long, ids array<int>")
+
+
 def _read(manifest: DataFrame, schema: str, value) -> DataFrame:
     column = schema.split(",")[-1].split()[0]
 
@@ -177,4 +224,5 @@ def _read(manifest: DataFrame, schema: str, value) -> DataFrame:
     # one row per file, so a single ordered window is small
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    return files.repartition("file").mapInPandas(documents, schema)
+    # a stated number, as Spark would put the few bytes of the list into one task
+    return files.repartition(max(1, manifest.count()), "file").mapInPandas(documents, schema)

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martforge.llm import jobs
+from martforge.llm import jobs, token_files
 from martforge.llm.pieces import load_model, round_trip_pieces
 from martforge.llm.storage import stored
 from martforge.llm.token_counts import count_tokens, load_counter
@@ -69,6 +69,22 @@ def test_shard_gives_ids_by_key():
     assert len(shard.get(2 * 10**9)) == 2 and shard.get(5 * 10**9) == []
 
 
+def test_many_files_are_read_side_by_side_and_found_by_key(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 2000)
+    rows = [(i // 3 * 5, f"text number {i} " * (i % 9)) for i in range(900)] + [(700, "a hot key")] * 400 + [(None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = stored(docs, "rows").inputFiles()[0].rsplit("/", 1)[0] + "-ids"
+    with_small_files = write_shards(docs, folder, jobs.tokenizer_file(jobs.BYTE_TOKENIZER), end_id=2)
+    manifest = stored(with_small_files, "manifest")
+    assert manifest.count() > 8
+    tasks = read_documents(spark, manifest).select(F.spark_partition_id()).distinct().count()
+    assert tasks > manifest.count() / 3
+    wanted = spark.createDataFrame([(700,), (700,), (5,), (6,), (None,), (-1,), (10**9,)], "key long")
+    found = sorted((r["key"], r["ids"]) for r in token_files.find_documents(manifest, wanted).collect())
+    expected = sorted((k, [*library().encode(t, add_special_tokens=False).ids, 2]) for k, t in rows if k in (700, 5))
+    assert found == expected and len(found) == 406
+
+
 def test_token_files_round_trip(spark):
     texts = odd_texts()[:300]
     rows = [(i * 7 % 300, t, i) for i, t in enumerate(texts)] + [(None, "no key", 1), (5, "again", 2), (9000, None, 3)]
