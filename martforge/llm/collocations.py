@@ -98,7 +98,7 @@ def parse_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
 
 def frequent_bits(counts: DataFrame, value: Column) -> np.ndarray:
-    """Bitmap of the 64-bit hashes ``value``; its size is fixed."""
+    """Bitmap of the hashes ``value``; its size is fixed."""
     spot = F.pmod(value, F.lit(FILTER_BITS))
     words = (
         counts.groupBy(F.floor(spot / 64).cast("int").alias("at"))
@@ -149,11 +149,11 @@ class Stretch:
         return _is_frequent(word_bits, self.hashes.view(np.int64)) & (np.arange(len(self.words)) > 0)
 
     def pairs(self, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where pairs of frequent words start, and the hashes of the pairs."""
+        """Where pairs of frequent words start, and the hashes of the pairs, of 32 bits: they only fill the bitmap."""
         stays = self.known(word_bits)[self.tokens]
         at = np.flatnonzero(stays[:-1] & stays[1:])
         mixed = self.hashes[self.tokens[at]] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[self.tokens[at + 1]]
-        return at, (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+        return at, (mixed >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
     def count_phrases(self, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[list[bytes], int, np.ndarray]]:
         """(phrases, their length, counts) for the phrases in which all words and pairs are frequent."""
@@ -221,7 +221,7 @@ def frequent_phrases(parse: DataFrame, least: int) -> tuple[DataFrame, DataFrame
             first, _, sums = _summed(hashes, stretch.weights[at])
             yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(sums)], ["pair", "f"])
 
-    hashed = parse.mapInArrow(pairs, "pair long, f long").groupBy("pair").agg(F.sum("f").alias("f"))
+    hashed = parse.mapInArrow(pairs, "pair int, f long").groupBy("pair").agg(F.sum("f").alias("f"))
     pair_bits = share(frequent_bits(hashed.where(often), F.col("pair")))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
