@@ -172,13 +172,14 @@ MODEL_BODIES: dict[str, str] = {
         summed as (
             select seller_key, ym, count(*) as orders, cast(sum(qty) as bigint) as items, sum(price) as price,
                    sum(freight) as freight, cast(sum(gmv) as double) as gmv,
-                   count_if(is_delivered) as arrived, count_if(is_delivered_on_time) as in_time
+                   count(*) filter (where is_delivered) as arrived,
+                   count(*) filter (where is_delivered_on_time) as in_time
             from sold left join fact_orders using (order_id) group by all)
         select ym as year_month, ym // 100 as year, ym % 100 as month, seller_key,
                orders as orders_cnt, items as items_cnt, cast(price as double) as items_price_sum,
                cast(freight as double) as freight_sum, gmv as gmv_sum, gmv / orders as avg_order_value,
-               gmv / items as avg_item_value, cast(arrived as bigint) as delivered_orders_cnt,
-               cast(in_time as bigint) as on_time_orders_cnt, in_time / nullif(arrived, 0) as on_time_rate
+               gmv / items as avg_item_value, arrived as delivered_orders_cnt,
+               in_time as on_time_orders_cnt, in_time / nullif(arrived, 0) as on_time_rate
         from summed""",
     "dim_date": DIM_DATE_BODY,
     "latest_payments": """
