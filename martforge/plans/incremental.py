@@ -8,13 +8,14 @@ which Spark pushes into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, safe_timestamp, shift_date_key, timestamp_to_date, year_month_of_key
-from martforge.operators import current, incremental, marts, star
+from martforge.operators import current, fact_history, incremental, marts, star
 from martforge.operators.marts import DAY
 from martforge.plans.models import Models, models_from_folder, new_warehouse
 from martforge.session import use_utc
@@ -22,6 +23,7 @@ from martforge.sources.raw import MODELLED_TABLES, as_of, read_raw_folder
 from martforge.sources.warehouse import Warehouse
 
 SALES_DAILY = "agg_sales_daily"
+LAST_DATE = "9999-12-31"  # as of this date, every batch is in
 
 
 def batch_dates(raw_orders: DataFrame) -> list[str]:
@@ -68,13 +70,29 @@ def merge_order_updates(spark: SparkSession, root: str, target_through: str) ->
     return store.merge(updates, "int_orders_latest", ["order_id"])
 
 
+def store_fact_history(store: Warehouse, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Store the order and line history of raw batches, from which :func:`refresh_as_of` takes the facts of any batch.
+
+    Rows are sorted by purchase day, so a refresh reads only the row groups of its lookback window.
+    """
+    staged = Models(store.spark, raw)
+    orders = store.overwrite(fact_history.order_history(staged.stg_orders), "order_history", cluster_by=[DAY])
+    lines = fact_history.line_history(staged.stg_order_items, orders)
+    return orders, store.overwrite(lines, "line_history", cluster_by=[DAY])
+
+
+def refresh_as_of(store: Warehouse, history: tuple[DataFrame, DataFrame], load_date: str) -> DataFrame:
+    """:func:`refresh_sales_daily` with the facts as they were once the batch ``load_date`` was in."""
+    return refresh_sales_daily(store, *(fact_history.current_at(rows, load_date) for rows in history))
+
+
 def sales_daily_incremental(spark: SparkSession, root: str, first_through: str) -> DataFrame:
     """The daily mart built through one batch, then refreshed once incrementally over all batches."""
+    use_utc(spark)
     store = new_warehouse(spark)
-    first = models_from_folder(spark, root, through=first_through)
-    refresh_sales_daily(store, first.fact_orders, first.fact_order_items)
-    latest = models_from_folder(spark, root)
-    return refresh_sales_daily(store, latest.fact_orders, latest.fact_order_items)
+    history = store_fact_history(store, read_raw_folder(spark, root, ["raw_orders", "raw_order_items"]))
+    refresh_as_of(store, history, first_through)
+    return refresh_as_of(store, history, LAST_DATE)
 
 
 def replay_sales_daily(spark: SparkSession, root: str, store: Warehouse | None = None) -> DataFrame:
@@ -84,10 +102,10 @@ def replay_sales_daily(spark: SparkSession, root: str, store: Warehouse | None =
     use_utc(spark)
     store = store or new_warehouse(spark)
     raw = read_raw_folder(spark, root, ["raw_orders", "raw_order_items"])
+    history = store_fact_history(store, raw)
     result = None
     for d in batch_dates(raw["raw_orders"]):
-        m = Models(spark, {name: as_of(df, d) for name, df in raw.items()})
-        result = refresh_sales_daily(store, m.fact_orders, m.fact_order_items)
+        result = refresh_as_of(store, history, d)
         store.prune_versions(SALES_DAILY)
     return result
 

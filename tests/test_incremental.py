@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from martforge.functions import shift_date_key_value
+from martforge.operators import fact_history
+from martforge.operators.incremental import sales_daily_updates
 from martforge.plans import incremental, models, models_sql
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -49,6 +51,26 @@ def test_incremental_refresh_matches_two_step_recomputation(spark, sf001):
     assert_same_rows(got, sorted(expected.values()), "agg_sales_daily_incremental")
 
 
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_history_holds_the_facts_of_every_batch(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    raw = models.models_from_folder(spark, root).raw
+    history = incremental.store_fact_history(models.new_warehouse(spark), raw)
+    for d in _dates(root)[::4]:
+        now = models.models_from_folder(spark, root, through=d)
+        for rows, fact in zip(history, (now.fact_orders, now.fact_order_items), strict=True):
+            columns = [c for c in rows.columns if c in fact.columns]
+            assert rows_of_spark(fact_history.current_at(rows, d).select(columns)) == rows_of_spark(fact.select(columns))
+
+
+def test_refresh_reads_only_the_lookback_days(spark, sf001, capsys):
+    raw = models.models_from_folder(spark, sf001).raw
+    facts = [fact_history.current_at(rows, MIDWAY) for rows in incremental.store_fact_history(models.new_warehouse(spark), raw)]
+    sales_daily_updates(*facts, 20180901).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(order_purchase_date_key,20180901)" in line for line in scans)
+
+
 def test_lookback_rows_follow_cutoff(spark, sf001):
     first = _daily(duck(sf001, f"<= '{MIDWAY}'"))
     cutoff = shift_date_key_value(max(first), -1)
