@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 VIEW_TEXT = "view_comment"
 PART = "_part"  # the number of a row's part; readers don't see it
-BUCKETS = 16
+BUCKETS = 16  # parts of a keyed table, unless it asks for another number
+BUCKETS_PROPERTY = "key_buckets"
 
 
 def _quote(text: str) -> str:
@@ -201,9 +202,10 @@ class Warehouse:
         return len(stale)
 
     # ------------------------------------------------------- divided tables
-    @staticmethod
-    def _bucket(keys: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    def _bucket(self, name: str, keys: Sequence[str]) -> Column:
+        """The part of a keyed table that holds a row's key."""
+        buckets = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ({BUCKETS_PROPERTY})").first()["value"]
+        return _key_bucket(keys, int(buckets))
 
     def _is_divided(self, name: str) -> bool:
         return PART in self.spark.table(self.qualified(name)).columns
@@ -230,9 +232,25 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         return self.table(name)
 
-    def overwrite_keyed(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """Create a table divided by a hash of its key, for updates by :meth:`merge`."""
-        return self.overwrite_divided(rows, name, self._bucket(keys))
+    def overwrite_keyed(self, rows: DataFrame, name: str, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+        """Create a table divided by a hash of its key, for updates by :meth:`merge`.
+
+        An update rewrites each of the ``buckets`` that it has a key for: take many more of them than an update has keys
+        if the table is large.
+        """
+        self.overwrite_divided(rows, name, _key_bucket(keys, buckets))
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({BUCKETS_PROPERTY} = {buckets})")
+        return self.table(name)
+
+    def _touched(self, rows: DataFrame, name: str, keys: Sequence[str]) -> list[int]:
+        """Parts of a keyed table that can hold a key of ``rows``: no more than it has buckets."""
+        return [r[0] for r in rows.select(self._bucket(name, keys)).distinct().collect()]
+
+    def rows_with_keys(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Rows of a keyed table whose key is among those of ``rows``; NULL equals NULL. Other parts aren't read."""
+        held = self.spark.table(self.qualified(name)).where(F.col(PART).isin(self._touched(rows, name, keys))).drop(PART)
+        wanted = rows.select(*(F.col(k).alias(f"__{k}") for k in keys))
+        return held.join(wanted, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_semi")
 
     def replace_parts(self, rows: DataFrame, name: str, part: Column, parts: Sequence[int]) -> DataFrame:
         """Exchange the given parts of a divided table for ``rows``; a part without new rows becomes empty.
@@ -266,16 +284,19 @@ class Warehouse:
             return self.overwrite(updates, name)
         staged = self.overwrite(updates, f"_updates_{name}")
         if self._is_divided(name):
-            part = self._bucket(keys)
-            touched = [r[0] for r in staged.select(part).distinct().collect()]  # no more than there are buckets
+            touched = self._touched(staged, name, keys)
             target = self.spark.table(self.qualified(name)).where(F.col(PART).isin(touched)).drop(PART)
-            out = self.replace_parts(merge_upsert(target, staged, keys), name, part, touched)
+            out = self.replace_parts(merge_upsert(target, staged, keys), name, self._bucket(name, keys), touched)
         else:
             out = self.overwrite(merge_upsert(self.table(name), staged, keys), name)
         self.prune_versions(f"_updates_{name}", keep=0)
         return out
 
 
+def _key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a keyed upsert: target rows whose key is not updated, plus all updates.
 

@@ -4,7 +4,7 @@ Each micro-batch (bounded by the trigger, so it is kept in memory while it
 is folded) is folded into a stored table that keeps, per key, the row
 with the greatest ordering values: an arriving row older than the stored one
 (a batch delivered late) never replaces it. Only the keys in the micro-batch
-are compared; other stored rows are carried over untouched. Folding the same
+are compared, and only the parts of the table that hold them are rewritten. Folding the same
 micro-batch twice gives the same table, so a replayed batch after a restart
 is harmless.
 """
@@ -37,13 +37,9 @@ def upsert_latest(
 
 def _fold(store: Warehouse, name: str, incoming: DataFrame, keys: Sequence[str], newest_first: Sequence[str]):
     if not store.exists(name):
-        return store.overwrite(incoming, name)
-    current = store.table(name)
-    touched = incoming.select(*keys)
-    contenders = current.join(touched, list(keys), "left_semi").unionByName(incoming)
-    winners = latest_per_key(contenders, keys, newest_first)
-    untouched = current.join(touched, list(keys), "left_anti")
-    return store.overwrite(untouched.unionByName(winners), name)
+        return store.overwrite_keyed(incoming, name, keys)
+    contenders = store.rows_with_keys(incoming, name, keys).unionByName(incoming)
+    return store.merge(latest_per_key(contenders, keys, newest_first), name, keys)
 
 
 def raw_orders_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 
 def duck(root: str, batches: str = "") -> duckdb.DuckDBPyConnection:
@@ -78,3 +79,12 @@ def assert_matches_sql(df, root: str, sql: str, label: str = "") -> None:
     cols, expected = rows_of_sql(con, sql)
     assert list(df.columns) == list(cols), f"{label}: columns {df.columns} != {cols}"
     assert_same_rows(rows_of_spark(df), expected, label)
+
+
+def files_by(table, column):
+    """The files that hold each value of a column."""
+    rows = table.select(column, F.input_file_name().alias("file")).distinct().collect()
+    found = {}
+    for value, file in rows:
+        found.setdefault(value, set()).add(file)
+    return found

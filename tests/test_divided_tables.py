@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 from martforge.plans import incremental
 from martforge.plans.models import Models, models_from_folder, new_warehouse
 from martforge.sources.raw import as_of
-from tests.oracle import rows_of_spark
-
-
-def files_by(table, column):
-    """The files that hold each value of a column."""
-    rows = table.select(column, F.input_file_name().alias("file")).distinct().collect()
-    found = {}
-    for value, file in rows:
-        found.setdefault(value, set()).add(file)
-    return found
+from tests.oracle import files_by, rows_of_spark
 
 
 def test_merge_rewrites_only_the_parts_of_updated_keys(spark):

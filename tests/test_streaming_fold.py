@@ -9,7 +9,7 @@ from martforge.plans.models import Models, new_warehouse
 from martforge.streaming import sales_daily
 from martforge.streaming.current import upsert_latest
 from tests.fixture import raw_tables
-from tests.oracle import rows_of_spark
+from tests.oracle import files_by, rows_of_spark
 
 SCHEMA = "order_id string, status string, load_date date, ingestion_ts timestamp"
 
@@ -34,6 +34,18 @@ def test_late_batch_never_replaces_newer_rows(spark):
     assert [(r[0], r[1]) for r in once] == [("a", "delivered"), ("b", "created"), ("c", "created")]
 
 
+def test_a_fold_leaves_other_parts_alone(spark):
+    # made-up order rows, some without an id
+    store = new_warehouse(spark)
+    first = [(f"o{i}", "created", "2018-10-01", "2018-10-01 02:00:00") for i in range(200)] + [(None, "new", "2018-10-05", "2018-10-05 02:00:00")]
+    old = files_by(upsert_latest(store, "t", _rows(spark, first), ["order_id"]), "order_id")
+    late = [("o7", "shipped", "2018-10-02", "2018-10-02 02:00:00"), (None, "old", "2018-10-02", "2018-10-02 02:00:00")]
+    now = upsert_latest(store, "t", _rows(spark, late), ["order_id"])
+    new = files_by(now, "order_id")
+    assert old["o7"] != new["o7"] and sum(old[i] == new[i] for i in old) > 100
+    assert sorted(r["status"] for r in now.where("order_id is null or order_id = 'o7'").collect()) == ["new", "shipped"]
+
+
 def test_daily_mart_survives_a_failed_attempt(spark, monkeypatch):
     # made-up change: order o1 moves to another day in the second batch
     raw = raw_tables(spark)
