@@ -19,6 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 RUNS_KEPT = 1_000_000  # remembered runs per process; the memory is cleared beyond it
+RUN_LENGTH = 32  # characters of the longest run remembered: longer ones seldom repeat, and would fill the memory
 # White space is what Unicode calls so: unlike Python's \s, it leaves out U+001C to U+001F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # Cuts lie only between letters or digits, signs, and white space; an apostrophe stays with what follows it.
@@ -64,6 +65,8 @@ class _Runs(dict):
         self.encode = encode
 
     def __missing__(self, run: str) -> bytes:
+        if len(run) > RUN_LENGTH:
+            return self.encode(run)
         if len(self) >= RUNS_KEPT:
             self.clear()
         found = self[run] = self.encode(run)

@@ -29,6 +29,7 @@ from martforge.llm.merging import Merger
 
 MARK = "▁"  # stands for a space inside pieces
 WORDS_KEPT = 200_000  # remembered words per process; the memory is cleared beyond it
+WORD_LENGTH = 64  # characters of the longest word remembered: in scripts without spaces a word is a whole sentence
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LATIN_RUNS = re.compile(f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+")
@@ -115,9 +116,11 @@ class PieceModel:
                     ids.append(self.ids[piece])
                 else:
                     ids.extend(self.byte_ids[b] for b in piece.encode())
-            if len(self._words) >= WORDS_KEPT:
-                self._words.clear()
-            found = self._words[word] = array("i", ids).tobytes()
+            found = array("i", ids).tobytes()
+            if len(word) <= WORD_LENGTH:
+                if len(self._words) >= WORDS_KEPT:
+                    self._words.clear()
+                self._words[word] = found
         return found
 
     def encode(self, text: str, end: bool = False) -> np.ndarray:

@@ -28,6 +28,7 @@ from martforge.llm.merging import Merger
 
 CHUNK = 128  # characters per chunk of the splitter
 STATES_KEPT, RUNS_KEPT = 300_000, 400_000  # compiled states and remembered runs per process; cleared beyond
+RUN_BYTES = 128  # longest run remembered: in scripts without spaces a run is a whole sentence
 SLICE = 1 << 20  # characters handled at once
 
 # kinds of characters; the letters after an apostrophe that make 's 't 'm 'd 're 've 'll have their own
@@ -167,9 +168,11 @@ class TokenCounter:
     def _learn(self, run: bytes) -> int:
         if len(self.states) > STATES_KEPT:
             self._reset()
-        if len(self._runs) >= RUNS_KEPT:
-            self._runs.clear()
-        found = self._runs[run] = self.count_run(run)
+        found = self.count_run(run)
+        if len(run) <= RUN_BYTES:
+            if len(self._runs) >= RUNS_KEPT:
+                self._runs.clear()
+            self._runs[run] = found
         return found
 
     def count(self, texts: list[str]) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martforge.llm import jobs, token_files
+from martforge.llm.byte_tokens import load_tokenizer
 from martforge.llm.pieces import load_model, round_trip_pieces
 from martforge.llm.storage import stored
 from martforge.llm.token_counts import count_tokens, load_counter
@@ -52,6 +53,21 @@ def test_counts_equal_the_library():
     assert load_counter(jobs.tokenizer_file(jobs.BYTE_TOKENIZER)).count(texts).tolist() == expected
 
 
+def test_long_runs_are_not_remembered():
+    # made-up sentences in a script without spaces
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(5)]
+    definition = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
+    counter, encoder, model = load_counter(definition), load_tokenizer(definition), load_model(jobs.tokenizer_file(jobs.PIECE_MODEL))
+    for text in texts:
+        ids = library().encode(text, add_special_tokens=False).ids
+        assert counter.count([text]).tolist() == [len(ids)]
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids
+        assert model.decode(model.encode(text)) == text
+    for memory in (counter._runs, encoder.runs, model._words):
+        assert max(map(len, memory), default=0) <= 128
+
+
 def test_null_and_empty_texts(spark):
     rows = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     counts = rows.select(count_tokens(F.col("text"), jobs.tokenizer_file(jobs.BYTE_TOKENIZER))).collect()
