@@ -46,7 +46,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """One row per segment (lazily: store it before searching).
+    """One row per segment (lazily: store it before searching, as large rows).
 
     ``places`` holds, term by term, the distances between a term's places as 32-bit integers.
     A row with a null text is indexed without words. A segment ends once it has ``segment_words``.
@@ -273,6 +273,6 @@ def is_contaminated(matches: DataFrame):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`is_contaminated` leaves, with all their columns."""
     prints = docs.select(F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    matches = search(stored(build_index(prints, "print"), "positions"), benchmark)
+    matches = search(stored(build_index(prints, "print"), "positions", large_rows=True), benchmark)
     found = matches.where(is_contaminated(matches)).select("doc_id").distinct().checkpoint()
     return docs.join(found, F.xxhash64(docs[text]) == found["doc_id"], "left_anti")

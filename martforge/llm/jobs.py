@@ -105,7 +105,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
-    index = stored(contamination.build_index(table(spark, folder, "documents")), "positions")
+    index = stored(contamination.build_index(table(spark, folder, "documents")), "positions", large_rows=True)
     found = contamination.search(index, table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",

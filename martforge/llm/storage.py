@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame
 from martforge.session import run_folder
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Writes ``frame`` under a fresh folder of the shared storage and reads it back."""
+LARGE_ROWS = 4  # rows of several MB each that a task holds at once
+
+
+def stored(frame: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+    """Writes ``frame`` under a fresh folder of the shared storage and reads it back.
+
+    A task holds a whole row group as it writes or reads it, and Parquet looks at a group's size only after 100 rows.
+    With ``large_rows``, for rows of several MB each, a group ends after ``LARGE_ROWS`` rows.
+    """
     path = f"{run_folder(frame.sparkSession)}/{name}"
-    frame.write.option("compression", "zstd").parquet(path)
+    options = {"parquet.block.row.count.limit": LARGE_ROWS} if large_rows else {}
+    frame.write.options(compression="zstd", **options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

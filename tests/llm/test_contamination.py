@@ -3,11 +3,12 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from martforge.llm import contamination
 from martforge.llm.contamination import build_index, drop_contaminated, is_contaminated, search
-from martforge.llm.storage import stored
+from martforge.llm.storage import LARGE_ROWS, stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -53,6 +54,15 @@ def test_matches_equal_a_plain_scan(spark, monkeypatch):
         assert sorted(((r[0], r[1], sorted(r[2]), sorted(r[3])) for r in rows), key=str) == expected
 
 
+def test_stored_segments_lie_in_small_row_groups(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(50)], "doc_id long, text string").coalesce(1)
+    index = stored(build_index(docs, segment_words=1), "positions", large_rows=True)
+    files = [pq.read_metadata(name.removeprefix("file:").replace("///", "/")) for name in index.inputFiles()]
+    sizes = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(sizes) == index.count() == 50
+    assert max(sizes) <= LARGE_ROWS
+
+
 def test_proximity_without_the_exact_wording(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi"
     shuffled = " ".join(reversed(item.split()))
