@@ -160,7 +160,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
-    index = stored(ranked_search.build_index(table(spark, folder, "documents")), "postings")
+    index = stored(ranked_search.build_index(table(spark, folder, "documents")), "postings", large_rows=True)
     found = ranked_search.search(index, table(spark, folder, "benchmark"))
     return found.select(F.col("item").alias("item_id"), "rank", "doc_id", "score")
 

@@ -221,4 +221,4 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Indexes all vectors and searches them for the rows that ``is_query`` (over the column ``key``) picks."""
     rows = stored(usable_vectors(vectors, key, vector), "vectors")
-    return search(stored(build_index(rows), "graphs"), rows.where(is_query), k)
+    return search(stored(build_index(rows), "graphs", large_rows=True), rows.where(is_query), k)

@@ -43,7 +43,7 @@ def terms_of(text: bytes | None) -> list[bytes]:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """One row per segment (lazily: store it before searching). A segment ends once it has ``segment_words``.
+    """One row per segment (lazily: store it before searching, as large rows). A segment ends once it has ``segment_words``.
 
     Posting lists lie one after the other: ``docs`` holds numbers of documents within the segment, ``times`` how often
     each holds the term, both as 32-bit integers; a term's list ends at its entry of ``ends``.
@@ -236,7 +236,7 @@ def _search_block(index: DataFrame, rows: list, top: int) -> DataFrame:
     for pairs in queries.values():
         for pair in pairs:
             numbers.setdefault(pair, len(numbers))
-    prepared = stored(query_index(index, scoring, list(numbers)), "query-index")
+    prepared = stored(query_index(index, scoring, list(numbers)), "query-index", large_rows=True)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, list[int]] = {}  # scores of each query in the segments before

@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from martforge.llm import ranked_search
-from martforge.llm.storage import stored
+from martforge.llm.storage import LARGE_ROWS, stored
 
 DOCS = "doc_id long, text string, query string, terms string"  # the last columns clash with names used inside
 ITEMS = "item_id long, text string, score string"
@@ -68,6 +70,24 @@ def test_pairs_bound_tighter_than_terms(spark):
     assert sum(max(joint, *single[p], 0) for p, joint in zip(pairs, row["joint"], strict=True)) < 0.9 * sum(map(sum, single.values()))
 
 
+def test_lists_kept_for_queries_lie_in_small_row_groups(spark, monkeypatch):
+    kept = {}
+
+    def recorded(frame, name, **options):
+        kept[name] = stored(frame, name, **options)
+        return kept[name]
+
+    monkeypatch.setattr(ranked_search, "stored", recorded)
+    docs = spark.createDataFrame([(i, f"word {i}", None, None) for i in range(50)], DOCS).coalesce(1)
+    index = stored(ranked_search.build_index(docs, segment_words=1), "lists", large_rows=True)
+    assert ranked_search.search(index, spark.createDataFrame([(1, "word 7", None)], ITEMS)).count() == 10
+    for frame in (index, kept["query-index"]):
+        files = [pq.read_metadata(name.removeprefix("file:").replace("///", "/")) for name in frame.inputFiles()]
+        sizes = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+        assert sum(sizes) == 50
+        assert max(sizes) <= LARGE_ROWS
+
+
 def test_no_rows(spark):
     docs, items = made_up_rows()
     for some_docs, some_items in (([], items), (docs[:5], []), ([], []), ([(1, None, None, None)], items)):
