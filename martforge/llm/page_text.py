@@ -6,7 +6,10 @@ matching: the largest set of node pairs that keeps tags, order and nesting. Ever
 text block is a vote for its slot and wording. The votes are counted over the whole host:
 a text that nearly all pages have in a slot is template, slots that vary are content. Parts
 that HTML marks as something else (menus, forms, adverts, comments, ...) are left out,
-wherever they stand. What a page marks as its article is its text, whatever other pages share.
+wherever they stand. What a page marks as its article is its text, also paragraphs that other pages share;
+of several articles, those that nearly all pages repeat as a whole are template too.
+
+For the alignment, pages travel as outlines, in which hashes stand for texts.
 
 Which pages are aligned with each other depends on their contents alone, not on their order.
 """
@@ -27,10 +30,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.storage import stored
+
 GROUP = 32  # pages aligned with each other, about
 CONSTANT_SHARE, LEAST_PAGES = 0.8, 3  # a text is template if this share of so many different pages has it in a slot
 DEEPEST = 256  # levels; elements that are nested deeper count as neighbours
-HAS_ARTICLE = r"(?i)<(article|main)[\s>]"
+OUTLINES = "host string, outline string, subject long"
 VOTES = "host string, slot long, text long, subject long"
 
 _TAGS = re.compile(
@@ -114,7 +119,7 @@ def parse(html: str) -> Node:
             stack.pop()
         if tag in ENDS_ITSELF and ENDS_ITSELF.get(stack[-1].tag) == ENDS_ITSELF[tag]:
             stack.pop()
-        names = " ".join("".join(n) for n in _NAMES.findall(found[4])) if "=" in found[4] else ""
+        names = " ".join(" ".join("".join(n) for n in _NAMES.findall(found[4])).split()) if "=" in found[4] else ""
         node = Node(tag, names)
         stack[-1].children.append(node)
         if tag not in VOID and not found[4].endswith("/") and len(stack) < DEEPEST:
@@ -232,7 +237,7 @@ class Block:
     node: Node
     text: str
     slot: int
-    in_article: bool
+    article: int  # number of the outermost article or main element around it, 0 if there is none
 
     @property
     def key(self) -> tuple[int, int]:
@@ -245,59 +250,106 @@ def _hash(text: str, seed: int = 0) -> int:
 
 def content_blocks(tree: Node) -> list[Block]:
     """The blocks with text of a page, in page order."""
-    found = []
-    ahead = [(tree, 0, False)]
+    found, articles = [], 0
+    ahead = [(tree, 0, 0)]
     while ahead:
-        node, slot, in_article = ahead.pop()
+        node, slot, article = ahead.pop()
         if node.tag == "text":
             if text := node.text:
-                found.append(Block(node, text, slot, in_article))
-        elif node is tree or not is_other(node, in_article):
+                found.append(Block(node, text, slot, article))
+        elif node is tree or not is_other(node, article > 0):
             inner = _hash(f"{node.tag} {node.names}", slot & (1 << 64) - 1)
-            ahead += [(child, inner, in_article or node.tag in ("article", "main")) for child in reversed(node.children)]
+            if not article and node.tag in ("article", "main"):
+                article = articles = articles + 1
+            ahead += [(child, inner, article) for child in reversed(node.children)]
     return found
 
 
-def aligned_votes(pages: list[str]) -> Iterator[tuple[int, int, int]]:
-    """(slot, text, subject) of the blocks that align with the first page's. Copies of a page say nothing about a
-    template, so pages are told apart by their longest text, the subject."""
-    trees = [parse(page) for page in pages]
+def outline(html: str) -> tuple[str, int]:
+    """A page's tree with a line for each node, and the page's subject.
+
+    A line holds the node's level, tag and names, and the key of a text that may be content. Copies of a page say
+    nothing about a template, so pages are told apart by a hash of their longest text, the subject.
+    """
+    tree = parse(html)
+    blocks = {id(b.node): b for b in content_blocks(tree)}
+    lines, ahead = [], [(0, tree)]
+    while ahead:
+        level, node = ahead.pop()
+        key = "%d %d" % blocks[id(node)].key if id(node) in blocks else ""
+        lines.append(f"{level}\t{node.tag}\t{node.names}\t{key}")
+        ahead += [(level + 1, child) for child in reversed(node.children)]
+    return "\n".join(lines), _hash(max((b.text for b in blocks.values()), key=len, default=""))
+
+
+def read_outline(lines: str) -> Node:
+    """The tree of an outline; its text nodes hold their keys."""
+    path: list[Node] = []
+    for line in lines.split("\n"):
+        level, tag, names, key = line.split("\t")
+        node = Node(tag, names)
+        if key:
+            node.texts.append(key)
+        del path[int(level) :]
+        if path:
+            path[-1].children.append(node)
+        path.append(node)
+    return path[0]
+
+
+def aligned_votes(pages: list[tuple[str, int]]) -> Iterator[tuple[int, int, int]]:
+    """(slot, text, subject) of the blocks that align with the first page's, from outlines and subjects."""
+    trees = [read_outline(lines) for lines, _ in pages]
     matcher = Matcher()
     for tree in trees:
         matcher.describe(tree)
-    for tree in trees:
-        blocks = {id(b.node): b for b in content_blocks(tree)}
-        subject = _hash(max((b.text for b in blocks.values()), key=len, default=""))
+    for tree, (_, subject) in zip(trees, pages, strict=True):
         for _, own in matcher.pairs(trees[0], tree):
-            if id(own) in blocks:
-                yield (*blocks[id(own)].key, subject)
+            if own.texts:
+                slot, text = own.texts[0].split()
+                yield int(slot), int(text), subject
 
 
 def main_text(html: str, template: set[tuple[int, int]]) -> str:
-    """The text of a page without the blocks in ``template``, or with them if there are no others."""
+    """The text of a page without the blocks in ``template``, or with them if there are no others.
+
+    Articles stay or go as a whole: one goes if all its blocks are template. Pages that share most of their
+    articles' text are near copies, which says nothing about a template, so all their articles stay.
+    """
     blocks = content_blocks(parse(html))
-    article = [b.text for b in blocks if b.in_article]
-    return "\n".join(article or [b.text for b in blocks if b.key not in template] or [b.text for b in blocks])
+    articles = [b for b in blocks if b.article]
+    own = {b.article for b in articles if b.key not in template}
+    kept = [b for b in articles if b.article in own]
+    if 2 * sum(len(b.text) for b in kept) <= sum(len(b.text) for b in articles):
+        kept = articles
+    return "\n".join(b.text for b in kept or [b for b in blocks if b.key not in template] or blocks)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) from pages (host, html) without an article: the slots and texts that most of a host's pages share."""
-    voters = pages.where("html <> ''").where(~F.col("html").rlike(HAS_ARTICLE)).withColumn("print", F.xxhash64("html"))
-    distinct = voters.groupBy("host", "print").agg(F.first("html").alias("html")).checkpoint()
+    """(host, template) from pages (host, html): the slots and texts that most of a host's pages share."""
+
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, subjects = zip(*(outline(html.as_py()) for html in batch.column(1)), strict=True) if batch.num_rows else ((), ())
+            columns = [batch.column(0), pa.array(lines, pa.string()), pa.array(subjects, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "outline", "subject"])
+
+    outlines = pages.where("html <> ''").select("host", "html").mapInArrow(outlined, OUTLINES).distinct()
+    distinct = stored(outlines.withColumn("print", F.xxhash64("outline", "subject")), "outlines")
     groups = distinct.groupBy("host").agg(F.ceil(F.count("print") / GROUP).alias("groups"))
     dealt = distinct.join(groups, "host").withColumn("part", F.pmod("print", "groups"))
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True))
         for (host, _), group in groupby(rows, key=lambda row: row[:2]):
-            votes = set(aligned_votes([html for _, _, html in group]))
+            votes = set(aligned_votes([row[2:] for row in group]))
             columns = zip(*votes, strict=True) if votes else [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array([host] * len(votes), pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["host", "slot", "text", "subject"]
             )
 
-    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "print", "html").select("host", "part", "html")
-    votes = ordered.mapInArrow(voted, VOTES).distinct().checkpoint()
+    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "print", "outline").select("host", "part", "outline", "subject")
+    votes = stored(ordered.mapInArrow(voted, VOTES).distinct(), "votes")
     shared = votes.groupBy("host", "slot", "text").agg(F.count("subject").alias("pages"))
     all_pages = votes.select("host", "slot", "subject").distinct().groupBy("host", "slot").agg(F.count("subject").alias("of"))
     constant = shared.join(all_pages, ["host", "slot"]).where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= CONSTANT_SHARE * F.col("of")))
@@ -316,6 +368,6 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     host = F.lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(host.alias("host"), F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
-    templates = host_templates(rows.select("host", "html")).checkpoint()
+    templates = stored(host_templates(rows.select("host", "html")), "templates")
     known = rows.join(templates, "host", "left").select("key", "url", "html", "template")
     return known.mapInArrow(extracted, "key long, url string, text string")

@@ -41,6 +41,18 @@ def test_shared_paragraphs_of_articles_stay(spark):
     assert texts == [f"A paragraph that all share.\nLongest paragraph, of its own, with number {i}." for i in range(6)]
 
 
+def test_articles_that_all_pages_repeat_go(spark):
+    promo = "<article><h2>About us</h2><p>We write.</p></article>"
+    texts = texts_of(spark, [f"<body>{promo}<article><p>Hello.</p><p>A longer story with number {i}.</p></article></body>" for i in range(6)])
+    assert texts == [f"Hello.\nA longer story with number {i}." for i in range(6)]
+
+
+def test_articles_of_near_copies_stay(spark):
+    shared = "A story that all of these pages share, word for word."
+    texts = texts_of(spark, [f"<body><article>{shared}</article><article>{shared[::-1]}</article><article>{shared} {i}</article></body>" for i in range(6)])
+    assert texts == [f"{shared}\n{shared[::-1]}\n{shared} {i}" for i in range(6)]
+
+
 def test_order_of_pages_changes_nothing(spark):
     """Two layouts and groups of near copies on one host, in two orders."""
     pages = [page(i, NOTICE if i % 2 else "", f"<p>{'word ' * (i % 7 + 1)}{i // 3}</p><p>Own {i}</p>") for i in range(150)]
