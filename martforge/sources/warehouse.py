@@ -14,10 +14,14 @@ points at it.
 * A large table that small updates reach can be divided into numbered parts, by
   a hash of its key or by a column. An update then rewrites the parts it touches
   and leaves the files of all others as they are.
+* Keyed updates of a large one first gather in a table of changes beside it, so
+  that a small update costs little however large the table is. :meth:`Warehouse.table`
+  reads both as one. Once the changes are no longer few, they go into the parts.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -29,6 +33,9 @@ VIEW_TEXT = "view_comment"
 PART = "_part"  # the number of a row's part; readers don't see it
 BUCKETS = 16  # parts of a keyed table, unless it asks for another number
 BUCKETS_PROPERTY = "key_buckets"
+KEYS_PROPERTY = "key_columns"
+CHANGES_SHARE = 0.25  # changes kept beside a keyed table, as a share of its rows
+SMALL_TABLE = 100_000  # rows of a keyed table up to which updates rewrite its parts at once
 
 
 def _quote(text: str) -> str:
@@ -56,7 +63,9 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name)).drop(PART)
+        held = self.spark.table(self.qualified(name))
+        changes = self._changes(name) if PART in held.columns else None
+        return held.drop(PART) if changes is None else merge_upsert(held.drop(PART), changes, self._keys(name))
 
     # ------------------------------------------------------------- raw layer
     def ensure_raw_table(self, name: str, ddl: str, partition_column: str = "load_date") -> bool:
@@ -204,8 +213,17 @@ class Warehouse:
     # ------------------------------------------------------- divided tables
     def _bucket(self, name: str, keys: Sequence[str]) -> Column:
         """The part of a keyed table that holds a row's key."""
-        buckets = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ({BUCKETS_PROPERTY})").first()["value"]
-        return _key_bucket(keys, int(buckets))
+        return _key_bucket(keys, int(self._property(name, BUCKETS_PROPERTY)))
+
+    def _property(self, name: str, key: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ({key})").first()["value"]
+
+    def _keys(self, name: str) -> list[str]:
+        return json.loads(self._property(name, KEYS_PROPERTY))
+
+    def _changes(self, name: str) -> DataFrame | None:
+        """Rows that replace or join those in the parts of a keyed table, one for each key."""
+        return self.table(f"_changes_{name}") if self.exists(f"_changes_{name}") else None
 
     def _is_divided(self, name: str) -> bool:
         return PART in self.spark.table(self.qualified(name)).columns
@@ -227,6 +245,7 @@ class Warehouse:
         """
         path = self._write_divided(rows, name, part)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'_changes_{name}')}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}, {PART} int) USING parquet PARTITIONED BY ({PART}) LOCATION {_quote(path)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
@@ -235,11 +254,11 @@ class Warehouse:
     def overwrite_keyed(self, rows: DataFrame, name: str, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Create a table divided by a hash of its key, for updates by :meth:`merge`.
 
-        An update rewrites each of the ``buckets`` that it has a key for: take many more of them than an update has keys
-        if the table is large.
+        Changes that are no longer few rewrite each of the ``buckets`` that they have a key for. Read the table by
+        :meth:`table`: its own files lack the latest changes.
         """
         self.overwrite_divided(rows, name, _key_bucket(keys, buckets))
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({BUCKETS_PROPERTY} = {buckets})")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({BUCKETS_PROPERTY} = {buckets}, {KEYS_PROPERTY} = {_quote(json.dumps(list(keys)))})")
         return self.table(name)
 
     def _touched(self, rows: DataFrame, name: str, keys: Sequence[str]) -> list[int]:
@@ -247,10 +266,18 @@ class Warehouse:
         return [r[0] for r in rows.select(self._bucket(name, keys)).distinct().collect()]
 
     def rows_with_keys(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """Rows of a keyed table whose key is among those of ``rows``; NULL equals NULL. Other parts aren't read."""
-        held = self.spark.table(self.qualified(name)).where(F.col(PART).isin(self._touched(rows, name, keys))).drop(PART)
+        """Rows of a keyed table whose ``keys`` are among those of ``rows``; NULL equals NULL.
+
+        ``keys`` are the table's key or some columns of it. By the whole key, parts that can't hold one aren't read.
+        """
+        table_keys, changes = self._keys(name), self._changes(name)
         wanted = rows.select(*(F.col(k).alias(f"__{k}") for k in keys))
-        return held.join(wanted, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_semi")
+        among = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        held = self.spark.table(self.qualified(name))
+        if list(keys) == table_keys:
+            held = held.where(F.col(PART).isin(self._touched(rows, name, keys)))
+        found = held.drop(PART).join(wanted, among, "left_semi")
+        return found if changes is None else merge_upsert(found, changes.join(wanted, among, "left_semi"), table_keys)
 
     def replace_parts(self, rows: DataFrame, name: str, part: Column, parts: Sequence[int]) -> DataFrame:
         """Exchange the given parts of a divided table for ``rows``; a part without new rows becomes empty.
@@ -277,21 +304,35 @@ class Warehouse:
         Nothing is deleted. A missing target is created from the updates. The
         updates are staged once as a Parquet table, so they are not computed
         twice (once for the key anti-join, once for the union) and are read
-        back columnar. Of a table that :meth:`overwrite_keyed` wrote, only the
-        parts that hold an updated key are read and rewritten.
+        back columnar. Of a table that :meth:`overwrite_keyed` wrote, only the parts that hold
+        an updated key are rewritten, and if it is large, not before many changes have gathered.
         """
         if not self.exists(name):
             return self.overwrite(updates, name)
-        staged = self.overwrite(updates, f"_updates_{name}")
         if self._is_divided(name):
-            touched = self._touched(staged, name, keys)
-            target = self.spark.table(self.qualified(name)).where(F.col(PART).isin(touched)).drop(PART)
-            out = self.replace_parts(merge_upsert(target, staged, keys), name, self._bucket(name, keys), touched)
-        else:
-            out = self.overwrite(merge_upsert(self.table(name), staged, keys), name)
+            return self._merge_divided(updates, name, keys)
+        staged = self.overwrite(updates, f"_updates_{name}")
+        out = self.overwrite(merge_upsert(self.table(name), staged, keys), name)
         self.prune_versions(f"_updates_{name}", keep=0)
         return out
 
+    def _merge_divided(self, updates: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        if list(keys) != self._keys(name):
+            raise ValueError(f"{name}: is divided by {self._keys(name)}, not by {list(keys)}")
+        held, earlier, waiting = self.spark.table(self.qualified(name)), self._changes(name), f"_changes_{name}"
+        staged, rows = self.overwrite(updates.select(*held.drop(PART).columns), f"_updates_{name}"), held.count()
+        changes = staged if earlier is None else merge_upsert(earlier, staged, keys)
+        if rows > SMALL_TABLE:
+            changes = self.overwrite(changes, waiting)
+        if rows <= SMALL_TABLE or changes.count() > CHANGES_SHARE * rows:
+            touched = self._touched(changes, name, keys)
+            target = held.where(F.col(PART).isin(touched)).drop(PART)
+            self.replace_parts(merge_upsert(target, changes, keys), name, self._bucket(name, keys), touched)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(waiting)}")
+        self.prune_versions(f"_updates_{name}", keep=0)
+        self.prune_versions(waiting)
+        return self.table(name)
+
 
 def _key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -4,7 +4,7 @@ Each micro-batch (bounded by the trigger, so it is kept in memory while it
 is folded) is folded into a stored table that keeps, per key, the row
 with the greatest ordering values: an arriving row older than the stored one
 (a batch delivered late) never replaces it. Only the keys in the micro-batch
-are compared, and only the parts of the table that hold them are rewritten. Folding the same
+are compared, and only their rows are written, until they are enough to rewrite the table's parts. Folding the same
 micro-batch twice gives the same table, so a replayed batch after a restart
 is harmless.
 """
@@ -28,8 +28,9 @@ def upsert_latest(
 ) -> DataFrame:
     """Fold ``rows`` into table ``name`` keeping the newest row per key."""
     incoming = latest_per_key(rows, keys, newest_first).persist(StorageLevel.MEMORY_AND_DISK)
-    incoming.count()
     try:
+        if not incoming.count() and store.exists(name):
+            return store.table(name)
         return _fold(store, name, incoming, keys, newest_first)
     finally:
         incoming.unpersist()

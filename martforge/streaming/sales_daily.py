@@ -8,7 +8,7 @@ micro-batch:
    the batch (an order may move to another day), beside those that a failed
    attempt left behind;
 2. the current orders and current lines are updated (newest row per key);
-3. the days of the touched orders after the update are added;
+3. the days of the arriving order rows are added;
 4. exactly those days are recomputed from the current tables, reading only
    the orders of those days and their lines, and they replace the stored
    days (a day that lost all its lines disappears); then the stored days are
@@ -18,7 +18,7 @@ An attempt that fails halfway leaves its days stored, so the next one still
 knows the day that an already updated order came from.
 
 Unlike the lookback refresh, a late change to an old order corrects its old
-day. Days are bounded by the calendar, so the touched-day list is broadcast.
+day. Days are bounded by the calendar, so the touched days are a plain list.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martforge.functions import date_key
 from martforge.operators import marts, staging, star
@@ -51,8 +51,8 @@ def _raw_columns(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col("kind") == ("order" if table == "raw_orders" else "item")).select(*cols)
 
 
-def _days_of(orders: DataFrame, ids: DataFrame) -> DataFrame:
-    return orders.join(ids, "order_id", "left_semi").select(date_key("order_purchase_dt").alias(DAY)).distinct()
+def _days_of(orders: DataFrame) -> DataFrame:
+    return orders.select(date_key("order_purchase_dt").alias(DAY)).distinct()
 
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -69,26 +69,25 @@ def fold_changes(store: Warehouse, batch: DataFrame) -> None:
     try:
         new_orders = staging.stg_orders(_raw_columns(batch, "raw_orders"))
         new_items = staging.stg_order_items(_raw_columns(batch, "raw_order_items"))
-        ids = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
-        before = None
+        touched = _days_of(new_orders)
         if store.exists(ORDERS):
-            before = _days_of(store.table(ORDERS), ids)
+            ids = _kept(new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct())
+            held.append(ids)
+            before = _days_of(store.rows_with_keys(ids, ORDERS, ["order_id"]))
             if store.exists(PENDING):
                 before = before.unionByName(store.table(PENDING)).distinct()
-            before = store.overwrite(before, PENDING)
+            touched = touched.unionByName(store.overwrite(before, PENDING))
         orders = upsert_latest(store, ORDERS, new_orders, ["order_id"])
-        items = upsert_latest(store, ITEMS, new_items, ["order_id", "order_item_id"])
-        after = _days_of(orders, ids)
-        days = _kept((after if before is None else after.unionByName(before)).distinct())
-        held.append(days)
-        days = F.broadcast(days)
-        day_orders = orders.join(days, date_key("order_purchase_dt") == F.col(DAY), "left_semi")
-        day_items = items.join(day_orders.select("order_id"), "order_id", "left_semi")
+        upsert_latest(store, ITEMS, new_items, ["order_id", "order_item_id"])
+        days = [r[0] for r in touched.distinct().collect() if r[0] is not None]
+        day_orders = _kept(orders.where(date_key("order_purchase_dt").isin(days)))
+        held.append(day_orders)
+        day_items = store.rows_with_keys(day_orders, ITEMS, ["order_id"])
         fresh = marts.agg_sales_daily(star.fact_orders(day_orders), star.fact_order_items(day_items, day_orders))
         if not store.exists(MART):
             store.overwrite(fresh, MART)
             return
-        kept = store.table(MART).join(days, DAY, "left_anti")
+        kept = store.table(MART).where(~F.col(DAY).isin(days))
         store.overwrite(kept.unionByName(fresh), MART)
         store.overwrite(store.table(PENDING).limit(0), PENDING)
     finally:
@@ -98,14 +97,23 @@ def fold_changes(store: Warehouse, batch: DataFrame) -> None:
         store.prune_versions(name)
 
 
-def start_sales_daily(
-    spark: SparkSession, orders_source: str, items_source: str, store: Warehouse, checkpoint: str
-) -> StreamingQuery:
-    """Keep the stored daily mart current from the two raw change streams."""
+def _writer(spark: SparkSession, orders_source: str, items_source: str, store: Warehouse, checkpoint: str) -> DataStreamWriter:
     return (
         change_stream(spark, orders_source, items_source)
         .writeStream.foreachBatch(lambda batch, _id: fold_changes(store, batch))
         .option("checkpointLocation", checkpoint)
         .queryName("sales_daily")
-        .start()
     )
+
+
+def start_sales_daily(
+    spark: SparkSession, orders_source: str, items_source: str, store: Warehouse, checkpoint: str
+) -> StreamingQuery:
+    """Keep the stored daily mart current from the two raw change streams."""
+    return _writer(spark, orders_source, items_source, store, checkpoint).start()
+
+
+def fold_available(spark: SparkSession, orders_source: str, items_source: str, store: Warehouse, checkpoint: str) -> None:
+    """Fold everything that arrived since the last run, orders and lines together, then stop."""
+    writer = _writer(spark, orders_source, items_source, store, checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

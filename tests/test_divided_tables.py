@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans import incremental
 from martforge.plans.models import Models, models_from_folder, new_warehouse
+from martforge.sources import warehouse
 from martforge.sources.raw import as_of
 from tests.oracle import files_by, rows_of_spark
 
@@ -44,3 +45,19 @@ def test_a_part_can_become_empty(spark):
     store.overwrite_divided(rows, "thirds", F.col("of").cast("int"))
     left = store.replace_parts(rows.limit(0), "thirds", F.col("of").cast("int"), [1])
     assert sorted(r["id"] for r in left.collect()) == [0, 2, 3, 5, 6, 8, 9]
+
+
+def test_small_updates_of_a_large_table_rewrite_no_part(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "SMALL_TABLE", 100)
+    store = new_warehouse(spark)
+    store.overwrite_keyed(spark.range(400).select("id", F.lit("old").alias("state")), "states", ["id"], buckets=4)
+    files = set(spark.table(store.qualified("states")).inputFiles())
+    for _ in range(2):  # merging twice is merging once
+        few = store.merge(spark.range(40).select("id", F.lit("new").alias("state")), "states", ["id"])
+        assert {r["state"]: r["count"] for r in few.groupBy("state").count().collect()} == {"new": 40, "old": 360}
+    assert set(spark.table(store.qualified("states")).inputFiles()) == files
+    found = store.rows_with_keys(spark.createDataFrame([(3,), (50,), (999,)], "id long"), "states", ["id"])
+    assert rows_of_spark(found) == [(3, "new"), (50, "old")]
+    many = store.merge(spark.range(30, 200).select("id", F.lit("newer").alias("state")), "states", ["id"])
+    assert {r["state"]: r["count"] for r in many.groupBy("state").count().collect()} == {"new": 30, "newer": 170, "old": 200}
+    assert not files & set(spark.table(store.qualified("states")).inputFiles())
