@@ -73,23 +73,26 @@ class Merger:
         return self._history(token)[0]
 
     def compatible(self, left, right) -> bool:
-        """Whether merging the joined symbols of ``left`` and ``right`` gives both back.
-
-        Only merges at the seam can prevent it. Where ranks rise from part to whole, the parts
-        that meet at the seam are known without merging anew; otherwise both are merged again.
-        """
+        """:meth:`check`, with a memory of pairs seen before."""
         found = self._pairs.get((left, right))
         if found is None:
-            (_, rises_l, _, ends), (_, rises_r, starts, _) = self._history(left), self._history(right)
-            if rises_l and rises_r:
-                found = self._seam_holds(ends, starts)
-            else:
-                found = self.merge(left + right) == [left, right]
+            found = self.check(left, right)
             if len(self._pairs) >= PAIRS_KEPT:
                 self._pairs.clear()
             self._pairs[left, right] = found
         return found
 
+    def check(self, left, right) -> bool:
+        """Whether merging the joined symbols of ``left`` and ``right`` gives both back.
+
+        Only merges at the seam can prevent it. Where ranks rise from part to whole, the parts
+        that meet at the seam are known without merging anew; otherwise both are merged again.
+        """
+        (_, rises_l, _, ends), (_, rises_r, starts, _) = self._history(left), self._history(right)
+        if rises_l and rises_r:
+            return self._seam_holds(ends, starts)
+        return self.merge(left + right) == [left, right]
+
     def _seam_holds(self, ends: list, starts: list) -> bool:
         """Follows the parts at the seam as they grow: at no time may the two that meet merge first."""
         i, j = len(ends) - 1, len(starts) - 1

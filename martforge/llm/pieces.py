@@ -3,9 +3,10 @@
 Encoding walks a text from left to right. At each position an Aho-Corasick
 automaton gives the longest piece; it is taken if it is compatible with the piece
 before it (see :mod:`martforge.llm.merging`), else the next shorter piece is
-tried. If none fits, the position is marked as failed in a bit field, and the
-piece before it is given up for a shorter one. Failed positions are never
-entered again, so the work grows with the text's length only.
+tried. If none fits, the position is marked as failed, and the piece before it is
+given up for a shorter one. Failed positions are never entered again, so the work
+grows with the text's length only. Pieces are handled by number, and each knows the
+next shorter one that it starts with, so that no part of a text is cut out to be tried.
 
 Pieces hold the space mark only in front, and Latin letters only among themselves,
 so a text is cut into runs that are encoded one by one; runs seen before are looked
@@ -28,7 +29,9 @@ from sentencepiece import sentencepiece_model_pb2
 from martforge.llm.merging import Merger
 
 MARK = "▁"  # stands for a space inside pieces
-WORDS_KEPT = 200_000  # remembered words per process; the memory is cleared beyond it
+WORDS_KEPT = 200_000  # words remembered per process; beyond it, those not met again among as many new ones are forgotten
+PAIRS_KEPT = 400_000  # remembered checks of neighbouring pieces per process; the memory is cleared beyond it
+NUMBER_BITS = 22  # enough for every piece and every Unicode character
 WORD_LENGTH = 64  # characters of the longest word remembered: in scripts without spaces a word is a whole sentence
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -58,12 +61,22 @@ class PieceModel:
         self.runs = (_LATIN_RUNS if all(map(_ONE_KIND.fullmatch, self.ids)) else _SPACED_RUNS).findall
         scores = {p.piece: -p.score for p in spec.pieces if p.type == NORMAL}
         self.merger = Merger(lambda a, b: scores.get(a + b))
+        # pieces by number: their id, or a number after all ids for characters that the model lacks
+        self.pieces = [p.piece for p in spec.pieces]
+        self.size = len(self.pieces)
+        self.sizes = [len(p) for p in self.pieces]
+        self.shorter = [-1] * len(self.pieces)
+        self.characters = {p: i for p, i in self.ids.items() if len(p) == 1}
         self.automaton = ahocorasick.Automaton()
-        self.usable = {piece for piece in self.ids if len(piece) > 1 and self.merger.whole(piece)}
-        for piece in self.usable:
-            self.automaton.add_word(piece, len(piece))
+        usable = {piece: i for piece, i in self.ids.items() if len(piece) > 1 and self.merger.whole(piece)}
+        for piece, i in usable.items():
+            self.automaton.add_word(piece, i)
+            starts = (usable.get(piece[:end]) for end in range(len(piece) - 1, 1, -1))
+            self.shorter[i] = next((s for s in starts if s is not None), None) or self._character(piece[0])
         self.automaton.make_automaton()
+        self._followers: dict[int, int] = {}
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._decoded: list[bytes | None] = [
             b"" if p.type == CONTROL
             else None if p.type == BYTE
@@ -73,53 +86,73 @@ class PieceModel:
         ]
         self._bytes = {i: b for b, i in self.byte_ids.items()}
 
-    def longest_matches(self, text: str) -> dict[int, int]:
-        """End of the longest piece of several characters starting at each position that has one."""
-        return {last + 1 - size: last + 1 for last, size in self.automaton.iter(text)}
-
-    def split(self, text: str) -> list[str]:
-        """Pieces (and characters unknown to the model) of ``text``, by backtracking."""
-        longest, usable, compatible = self.longest_matches(text), self.usable, self.merger.compatible
-        failed = 0
-        taken: list[str] = []
-        at, size = 0, len(text)
-        end = longest.get(0, 1)
-        while at < size:
-            piece = ""
-            while end > at:
-                piece = text[at:end]
-                if (
-                    not failed >> end & 1
-                    and (end == at + 1 or piece in usable)
-                    and (not taken or compatible(taken[-1], piece))
-                ):
-                    break
-                end -= 1
-            if end > at:
-                taken.append(piece)
-                at = end
-                end = longest.get(at, at + 1)
-            else:
-                if not taken:
-                    raise AssertionError("no encoding found")
-                failed |= 1 << at
-                end = at
-                at -= len(taken.pop())
+    def _character(self, char: str) -> int:
+        """Number of a single character."""
+        found = self.characters.get(char)
+        if found is None:
+            found = self.characters[char] = len(self.pieces)
+            self.pieces.append(char)
+            self.sizes.append(1)
+            self.shorter.append(-1)
+        return found
+
+    def _fitting(self, pair: int) -> int:
+        """Of a piece and the shorter ones that it starts with, the longest that may follow another piece;
+        -1 if none may. ``pair`` holds the numbers of the piece before and of the longest one."""
+        before, piece = pair >> NUMBER_BITS, pair & (1 << NUMBER_BITS) - 1
+        while piece >= 0 and not self.merger.check(self.pieces[before], self.pieces[piece]):
+            piece = self.shorter[piece]
+        if len(self._followers) >= PAIRS_KEPT:
+            self._followers.clear()
+        self._followers[pair] = piece
+        return piece
+
+    def split(self, text: str) -> list[int]:
+        """Numbers of the pieces (and of characters unknown to the model) of ``text``, by backtracking."""
+        sizes, shorter, known = self.sizes, self.shorter, self._followers.get
+        longest: dict[int, int] = {}
+        for last, piece in self.automaton.iter(text):
+            longest[last + 1 - sizes[piece]] = piece
+        failed: set[int] = set()
+        taken: list[int] = []
+        at, end, size, before = 0, 0, len(text), -1
+        while end < size:
+            at = end
+            piece = longest[at] if at in longest else self._character(text[at])
+            while True:
+                if before >= 0 and piece >= 0:
+                    pair = before << NUMBER_BITS | piece
+                    piece = known(pair)
+                    if piece is None:
+                        piece = self._fitting(pair)
+                if piece >= 0:
+                    end = at + sizes[piece]
+                    if end not in failed:
+                        break
+                else:
+                    if not taken:
+                        raise AssertionError("no encoding found")
+                    failed.add(at)
+                    piece = taken.pop()
+                    at -= sizes[piece]
+                    before = taken[-1] if taken else -1
+                piece = shorter[piece]
+            taken.append(piece)
+            before = piece
         return taken
 
     def _word(self, word: str) -> bytes:
         found = self._words.get(word)
         if found is None:
-            ids: list[int] = []
-            for piece in self.split(word):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                else:
-                    ids.extend(self.byte_ids[b] for b in piece.encode())
-            found = array("i", ids).tobytes()
+            found = self._older.get(word)
+            if found is None:
+                ids = self.split(word)
+                if max(ids) >= self.size:
+                    ids = [i for p in ids for i in ((p,) if p < self.size else map(self.byte_ids.get, self.pieces[p].encode()))]
+                found = array("i", ids).tobytes()
             if len(word) <= WORD_LENGTH:
                 if len(self._words) >= WORDS_KEPT:
-                    self._words.clear()
+                    self._older, self._words = self._words, {}
                 self._words[word] = found
         return found
 

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martforge.llm import jobs, token_files
+from martforge.llm import jobs, pieces, token_files
 from martforge.llm.byte_tokens import load_tokenizer
 from martforge.llm.pieces import load_model, round_trip_pieces
 from martforge.llm.storage import stored
@@ -47,6 +47,16 @@ def test_pieces_equal_the_library():
         assert ours.decode(ids) == theirs.decode(ids)
 
 
+def test_words_met_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(pieces, "WORDS_KEPT", 20)
+    model, seen = pieces.PieceModel(jobs.tokenizer_file(jobs.PIECE_MODEL)), []
+    split = model.split
+    monkeypatch.setattr(model, "split", lambda word: seen.append(word) or split(word))
+    model.encode(" ".join(f"again {chr(97 + i // 26)}{chr(97 + i % 26)}q" for i in range(300)))
+    assert seen.count("▁again") == 1 and len(seen) == 301
+    assert len(model._words) + len(model._older) <= 40
+
+
 def test_counts_equal_the_library():
     texts = odd_texts()
     expected = [len(library().encode(t, add_special_tokens=False).ids) for t in texts]
