@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.sources.large_csv import ends_lines_with_lf, read_large_csv
 from martforge.sources.raw import DATA_COLUMNS, LANDING_FILES
 
 # CSV dialect of the landing files: header row, comma separated, double quotes
@@ -21,6 +22,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
+LARGE_FILE = 256 << 20  # bytes; beyond it, a file is read by several tasks
+COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+
 
 class MissingLandingFiles(RuntimeError):
     """A batch folder is empty or lacks some expected files."""
@@ -53,6 +57,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return [(st.getPath().getName(), int(st.getLen())) for st in fs.listStatus(path)]
 
 
+def _data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the files that Spark reads at ``path``, a file or a folder of files."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(s.getPath(), int(s.getLen())) for s in fs.listStatus(at) if s.isFile()] if fs.exists(at) else []
+    return [(p.toString(), size) for p, size in found if not p.getName().startswith(("_", "."))]
+
+
 def missing_files(present: Iterable[str], expected: Iterable[str]) -> tuple[list[str], str | None]:
     """Expected names absent from ``present`` (sorted) and the folder status.
 
@@ -104,15 +116,26 @@ def csv_batch_scan(spark: SparkSession, path: str, columns: Sequence[tuple[str,
     than the header fails the read as a whole (``FAILFAST``), as does a part file
     of a folder whose header differs from the first one's, or a value
     that does not cast under ANSI rules. Quoted line breaks, commas and doubled
-    quotes round-trip; empty text reads as NULL.
+    quotes round-trip; empty text reads as NULL. Files of over ``LARGE_FILE`` bytes are
+    read by several tasks each, unless they are compressed or their lines end with CRLF.
     """
-    text = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "false")
+    text = reader.csv(path)
     header = text.columns
     expected = [n for n, _ in columns]
     missing = [c for c in expected if c not in header]
     extra = [c for c in header if c not in expected]
     if missing or extra:
         raise LandingSchemaMismatch(f"{path}: missing columns {missing}, unexpected columns {extra}")
+    files = _data_files(spark, path)
+    large = [f for f, size in files if size > LARGE_FILE and not f.endswith(COMPRESSED) and ends_lines_with_lf(spark, f)]
+    if large:
+        for f in large:
+            if reader.csv(f).columns != header:
+                raise LandingSchemaMismatch(f"{f}: its header differs from that of the other files of {path}")
+        small = [f for f, _ in files if f not in large]
+        rows = read_large_csv(spark, large, header, CSV_OPTIONS)
+        text = rows.union(reader.schema(text.schema).csv(small)) if small else rows
     return text.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in columns])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -50,6 +51,56 @@ def test_csv_round_trip_by_header_name(spark, folder):
     assert rows[1]["review_comment_title"] == "Título"
 
 
+def _large_file_rows(spark, monkeypatch, path, cols, block):
+    """Rows read in one task, rows read in blocks of a large file, and the number of tasks of the second."""
+    whole = landing.csv_batch_scan(spark, path, cols).collect()
+    monkeypatch.setattr(landing, "LARGE_FILE", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = landing.csv_batch_scan(spark, path, cols)
+        return whole, rows.collect(), rows.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        monkeypatch.undo()
+
+
+def test_large_file_is_read_by_several_tasks(spark, folder, monkeypatch):
+    # made-up fields: quotes inside plain fields, text after closing quotes, line breaks, empty lines between rows
+    rng = random.Random(5)
+    parts = ["a", "b c", '""', ",", "\n", "\r\n", "é", " ", "\n\n", '"",""', "\u2028"]
+    plain = ["", "x", 'x"y', 'x"', " ", ' "z', "é"]
+
+    def field() -> str:
+        quoted = f'"{"".join(rng.choices(parts, k=rng.randint(0, 9)))}"'
+        return rng.choice([rng.choice(plain), quoted + rng.choice(["", "", "", " ", "w", 'w"v'])])
+
+    stops = ["\n", "\n", "\n", "\n\n", "\r\n"]
+    lines = [f"r{i},{field()},{field()},{field()}{rng.choice(stops)}" for i in range(1500)]
+    path = _write(f"{folder}/sellers.csv", f"{SELLER_HEADER}\n" + "".join(lines))
+    cols = [(c, "string") for c in SELLER_HEADER.split(",")]
+    for block in (300, 4000):
+        whole, rows, tasks = _large_file_rows(spark, monkeypatch, path, cols, block)
+        assert len(whole) == 1500 and tasks > 5
+        assert sorted(map(repr, rows)) == sorted(map(repr, whole))
+
+
+def test_large_file_with_crlf_keeps_its_rows(spark, folder, monkeypatch):
+    # made-up seller rows
+    path = _write(f"{folder}/sellers.csv", f"{SELLER_HEADER}\r\n" + 's1,01037,"cam\npinas",SP\r\n' * 50)
+    whole, rows, _ = _large_file_rows(spark, monkeypatch, path, [(c, "string") for c in SELLER_HEADER.split(",")], 300)
+    assert len(rows) == 50 and rows == whole
+
+
+def test_short_row_fails_a_large_file(spark, folder, monkeypatch):
+    # made-up seller rows, the last one too short
+    path = _write(f"{folder}/sellers.csv", f"{SELLER_HEADER}\n" + 's1,01037,"cam\npinas",SP\n' * 50 + "s2,30000\n")
+    monkeypatch.setattr(landing, "LARGE_FILE", 0)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        landing.csv_batch_scan(spark, path, [(c, "string") for c in SELLER_HEADER.split(",")]).collect()
+
+
 def test_short_row_fails_the_whole_file(spark, folder):
     path = _write(f"{folder}/sellers.csv", f"{SELLER_HEADER}\ns1,01037,campinas,SP\ns2,30000\n")
     cols = tuple((c, "string") for c in SELLER_HEADER.split(","))
